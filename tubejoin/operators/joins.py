@@ -2,8 +2,9 @@
 
 ``left_join_first`` is the join of the denormalising jobs: every left row
 yields exactly one output row, carrying one whole right row of its key or
-NULLs. The right side is first reduced to one row per key by an aggregation
-(combined map-side), so the join itself sees unique right keys. Spark then
+NULLs. The right side is first reduced to one row per key (a top-1 per key that
+Spark limits map-side before the shuffle), so the join itself sees unique
+right keys. Spark then
 chooses the physical join: adaptive execution broadcasts the reduced side when
 its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and
 otherwise plans a sort-merge join whose skewed left partitions it splits.
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tubejoin.operators.keyed import top_one_per_key
+
 _KEY = "__join_key"
 _MATCHED = "__join_matched"
 
@@ -36,20 +39,11 @@ def one_per_key(
     tuple; by default the ordering is the attached values themselves.
     """
     order = list(order_by) if order_by else list(attach)
-    packed = F.struct(
-        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-        F.struct(*[F.col(c).alias(_right_name(i)) for i, c in enumerate(attach)]).alias("_v"),
-    )
-    agg = F.max if latest else F.min
-    return (
-        right.where(F.col(right_on).isNotNull())
-        .groupBy(F.col(right_on).alias(_KEY))
-        .agg(agg(packed).alias("_p"))
-        .select(
-            _KEY,
-            F.lit(True).alias(_MATCHED),
-            *[F.col("_p._v").getField(_right_name(i)).alias(_right_name(i)) for i in range(len(attach))],
-        )
+    one = top_one_per_key(right.where(F.col(right_on).isNotNull()), right_on, order, list(attach), latest)
+    return one.select(
+        F.col(right_on).alias(_KEY),
+        F.lit(True).alias(_MATCHED),
+        *[F.col(c).alias(_right_name(i)) for i, c in enumerate(attach)],
     )
 
 

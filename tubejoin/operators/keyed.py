@@ -1,30 +1,30 @@
-"""Pick one row per key without windows over whole groups.
+"""Pick one row per key.
 
-Both helpers are plain aggregations of a packed struct: Spark combines them
-map-side before the shuffle, so a key holding a large share of the rows costs
-one partial row per task instead of one giant sorted group.
+Both helpers keep the first row of each key under a window ordering with
+``row_number() = 1``. Spark plans this as a partial ``WindowGroupLimit``
+before the shuffle and a final one after it, so every task forwards at most
+one row per key: a key holding a large share of the rows costs one row per
+task in the shuffle, never a giant sorted group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Order that makes a row the current one: latest landing, then file, then line.
 LANDING_ORDER = ("received_at", "src_file", "src_line")
 
 
-def _pick(df: DataFrame, keys, order, columns, latest: bool) -> DataFrame:
+def top_one_per_key(df: DataFrame, keys, order, columns, latest: bool) -> DataFrame:
     keys = [keys] if isinstance(keys, str) else list(keys)
-    order = list(order)
     columns = [c for c in (columns or df.columns) if c not in keys]
-    packed = F.struct(
-        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-        F.struct(*[F.col(c) for c in columns]).alias("_v"),
-    )
-    agg = F.max if latest else F.min
-    return df.groupBy(*keys).agg(agg(packed).alias("_p")).select(
-        *keys, *[F.col("_p._v").getField(c).alias(c) for c in columns]
+    ordering = [F.col(c).desc_nulls_last() if latest else F.col(c).asc_nulls_first() for c in order]
+    w = Window.partitionBy(*keys).orderBy(*ordering)
+    return (
+        df.withColumn("__pick_rank", F.row_number().over(w))
+        .where(F.col("__pick_rank") == 1)
+        .select(*keys, *columns)
     )
 
 
@@ -33,9 +33,9 @@ def latest_per_key(df: DataFrame, keys, order=LANDING_ORDER, columns=None) -> Da
 
     Output columns: the keys, then ``columns`` (default: all other columns).
     """
-    return _pick(df, keys, order, columns, latest=True)
+    return top_one_per_key(df, keys, order, columns, latest=True)
 
 
 def first_per_key(df: DataFrame, keys, order, columns=None) -> DataFrame:
     """One row per key: the row with the least ``order`` tuple."""
-    return _pick(df, keys, order, columns, latest=False)
+    return top_one_per_key(df, keys, order, columns, latest=False)

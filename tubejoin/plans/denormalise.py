@@ -51,15 +51,19 @@ def current_components(components: DataFrame, order=LANDING_ORDER) -> DataFrame:
 
 def enrich(quotes: DataFrame, bill_one: DataFrame, comp_one: DataFrame | None, slots=(1,)) -> DataFrame:
     """Attach to ``quotes`` the bill of ``bill_one`` and, for each of ``slots``,
-    the attributes of ``comp_one``; both lookups must have one row per key."""
-    out = left_join_first(
-        quotes, bill_one, on="tube_assembly_id", attach=BILL_SLOT_FIELDS, right_unique=True
-    )
+    the attributes of ``comp_one``; both lookups must have one row per key.
+
+    Component attributes depend only on the bill, so they are attached to the
+    one-row-per-assembly bill first; the quotes, the large side, are then
+    joined once to the enriched bill.
+    """
+    attach = list(BILL_SLOT_FIELDS)
     for n in slots:
-        out = left_join_first(
-            out, slot_lookup(comp_one, n), on=slot_key(n), attach=slot_attributes(n), right_unique=True
+        bill_one = left_join_first(
+            bill_one, slot_lookup(comp_one, n), on=slot_key(n), attach=slot_attributes(n), right_unique=True
         )
-    return out
+        attach += slot_attributes(n)
+    return left_join_first(quotes, bill_one, on="tube_assembly_id", attach=attach, right_unique=True)
 
 
 def output_columns(slots=(1,), extra=()) -> list[str]:
@@ -173,14 +177,16 @@ def denormalise_files(
     comps = parse_landed(spark, component_path, COMPONENT_FIELDS)
     bill_one = first_per_key(bills, "tube_assembly_id", FILE_ORDER, BILL_SLOT_FIELDS)
     comp_one = first_per_key(comps, "component_id", FILE_ORDER, COMPONENT_ATTRIBUTES)
+    attach = list(BILL_SLOT_FIELDS)
+    for n in slots:
+        bill_one = left_join_first(
+            bill_one, slot_lookup(comp_one, n), on=slot_key(n), attach=slot_attributes(n), right_unique=True
+        )
+        attach += slot_attributes(n)
     out = left_join_first(
-        quotes.select(*QUOTE_FIELDS), bill_one, on="tube_assembly_id", attach=BILL_SLOT_FIELDS,
+        quotes.select(*QUOTE_FIELDS), bill_one, on="tube_assembly_id", attach=attach,
         right_unique=True, on_unmatched=on_unmatched,
     )
-    for n in slots:
-        out = left_join_first(
-            out, slot_lookup(comp_one, n), on=slot_key(n), attach=slot_attributes(n), right_unique=True
-        )
     return out.select(*output_columns(slots))
 
 

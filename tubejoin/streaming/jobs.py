@@ -21,12 +21,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tubejoin.functions.casts import failing_columns, to_date_strict, to_type_strict
 from tubejoin.functions.text import csv_fields, strip_final_cr
-from tubejoin.operators.joins import left_join_first
-from tubejoin.plans.common import slot_lookup
+from tubejoin.plans.denormalise import enrich
 from tubejoin.plans.landed_files import line_is_bad
 from tubejoin.plans.publish import merge_latest
 from tubejoin.plans.quality import TYPED_QUOTE_FIELDS
-from tubejoin.schemas import BILL_SLOT_FIELDS, QUOTE_FIELDS, QUOTE_TYPES, slot_attributes, slot_key
+from tubejoin.schemas import BILL_SLOT_FIELDS, QUOTE_FIELDS, QUOTE_TYPES, slot_attributes
 
 
 def landing_stream(
@@ -223,12 +222,7 @@ def denormalise_quote_stream(
     """Enrich landing quotes with the current bill and slot-1 component
     (static lookups with one row per key, joined stream-to-static) and append
     the records, with their lineage, to ``out_dir``."""
-    enriched = left_join_first(
-        quotes, bill_one, on="tube_assembly_id", attach=BILL_SLOT_FIELDS, right_unique=True
-    )
-    enriched = left_join_first(
-        enriched, slot_lookup(comp_one, 1), on=slot_key(1), attach=slot_attributes(1), right_unique=True
-    )
+    enriched = enrich(quotes, bill_one, comp_one, (1,))
     cols = list(QUOTE_FIELDS) + list(BILL_SLOT_FIELDS) + slot_attributes(1) + ["src_file", "src_line", "received_at"]
     writer = (
         enriched.select(*cols).writeStream.outputMode("append").format("parquet").option("path", out_dir)
