@@ -121,3 +121,11 @@ def test_replace_table_keeps_old_on_failed_check(spark):
     assert spark.table("optest.t").count() == 3
     replace_table(spark.range(10), "optest.t")
     assert spark.table("optest.t").count() == 10
+
+
+def test_flagship_plan_stays_in_the_jvm_and_prunes_columns(spark, sf0001):
+    from tubejoin.plans.denormalise import denormalise_all_slots
+
+    plan = denormalise_all_slots(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "src_file" not in plan.split("price_quote.parquet")[0].rsplit("FileScan", 1)[-1]
