@@ -282,8 +282,8 @@ def read_definition(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-def round_trip(docs: DataFrame, definition: str) -> DataFrame:
-    """Encode each whole text of `docs` (doc_id, text) and decode it again: (doc_id, n_tokens, ids_sha256, decoded_sha256, same).
+def round_trip(docs: DataFrame, definition: str, keep_ids: bool = False) -> DataFrame:
+    """Encode each whole text of `docs` (doc_id, text) and decode it again: (doc_id, n_tokens, ids_sha256, decoded_sha256, same), and ids if `keep_ids`.
 
     Checksums are of the ids as little-endian 32-bit integers and of the decoded text in UTF-8. `same` tells
     whether it is the text that went in. Null texts are empty; other columns are ignored.
@@ -305,9 +305,13 @@ def round_trip(docs: DataFrame, definition: str) -> DataFrame:
                     back.update(part.encode())
                 decoded.append(back.hexdigest())
                 same.append(decoded[-1] == hashlib.sha256(text.as_buffer() or b"").hexdigest())
-            yield pa.RecordBatch.from_pydict({"doc_id": piece.column(0), "n_tokens": np.diff(offsets), "ids_sha256": encoded, "decoded_sha256": decoded, "same": same})
+            found = {"doc_id": piece.column(0), "n_tokens": np.diff(offsets), "ids_sha256": encoded, "decoded_sha256": decoded, "same": same}
+            if keep_ids:
+                found["ids"] = pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(ids.astype(np.int32)))
+            yield pa.RecordBatch.from_pydict(found)
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string, same boolean")
+    schema = f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string, same boolean"
+    return docs.select("doc_id", "text").mapInArrow(run, schema + ", ids array<int>" * keep_ids)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

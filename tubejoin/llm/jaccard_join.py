@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tubejoin.llm.batches import mix, pieces, texts, word_hashes
@@ -162,6 +162,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` without near duplicates: of each group the one with the smallest doc_id. Null ids come first; of rows equal in id and text one stays."""
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    found = near_duplicates(keyed.select(F.struct("doc_id", "_key").alias("doc_id"), "text"))
+    first = found.where("doc_id = component_id").select("doc_id._key").distinct()
+    copy = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    return keyed.join(first, "_key", "left_semi").withColumn("_copy", copy).where("_copy = 1").select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near duplicates among all documents."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -142,6 +142,13 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, trees: int =
     return model
 
 
+def harmless_documents(docs: DataFrame, labels: DataFrame, most: float = 0.5) -> DataFrame:
+    """The rows of `docs` that score below `most`, with all their columns, by a model learned from those of them that `labels` covers."""
+    model = learn(docs, labels)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    return model.score(docs.select(row, "text")).where(F.col("score") < most).select("row.*")
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels; the rest is held out."""
     docs, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
