@@ -32,7 +32,7 @@ from tubejoin.llm.storage import stored
 WORDS = 5
 PERCENT = 80
 SHARE = 0.3
-LEADERS = 3
+LEADERS = 2
 
 
 def _sets(strings: pa.LargeStringArray) -> Iterator[np.ndarray]:
@@ -92,8 +92,16 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * common >= PERCENT * (F.size("a_grams") + F.size("b_grams") - common)).select("a", "b")
 
 
-def _similar_sizes(n: str, m: str) -> Column:
-    return 100 * F.least(n, m) >= PERCENT * F.greatest(n, m)
+def _may_link(n: str, k: str, other_n: str, other_k: str) -> Column:
+    """Whether sets of n members can be similar if only k of them are in any other set."""
+    common = F.least(k, other_k)
+    return 100 * common >= PERCENT * (F.col(n) + F.col(other_n) - common)
+
+
+def _early(at: str, n: str, other_n: str) -> Column:
+    """Whether place `at` in the order is among the first of n members that similar sets of these sizes must share."""
+    common = F.ceil((F.col(n) + F.col(other_n)) * PERCENT / (100 + PERCENT))
+    return F.col(at) <= F.col(n) - common + 1
 
 
 def similar_links(docs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -111,29 +119,33 @@ def similar_links(docs: DataFrame, rows: DataFrame) -> DataFrame:
     counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_count")).where("_count > 1")
     shared = grams.join(counts, "gram").groupBy("node", "n").agg(F.sort_array(F.collect_set(F.struct("_count", "gram"))).alias("_shared"))
     room = _prefix(F.col("n")) - (F.col("n") - F.size("_shared"))
-    first = shared.where(room > 0).select("node", "n", F.explode(F.slice("_shared", F.lit(1), room.cast("int"))["gram"]).alias("gram"))
+    first = shared.where(room > 0).select("node", "n", F.size("_shared").alias("k"), F.posexplode(F.slice("_shared", F.lit(1), room.cast("int"))["gram"]).alias("at", "gram"))
+    first = first.withColumn("at", F.col("n") - F.col("k") + F.col("at") + 1)  # members that no other set has come first
     first = stored(first, "join-prefixes")
 
-    links, labels = [], first.select("node", "n").distinct()
+    links, labels = [], first.select("node", "n", "k").distinct()
     for i in range(LEADERS):
-        order = F.struct(F.xxhash64("node", F.lit(i)), F.col("node").alias("node"), F.col("n").alias("n"))
+        # What a family was copied from has few members of its own, so the first leader is the one with the fewest.
+        rank = F.xxhash64("node") if i else F.col("n") - F.col("k")
+        order = F.struct(rank.alias("rank"), "node", "n", "k")
         leaders = first.groupBy("gram").agg(F.min(order).alias("_lead"), F.count(F.lit(1)).alias("_count")).where("_count > 1")
-        pairs = first.join(leaders, "gram").where((F.col("node") != F.col("_lead.node")) & _similar_sizes("n", "_lead.n"))
+        pairs = first.join(leaders, "gram").where((F.col("node") != F.col("_lead.node")) & _may_link("n", "k", "_lead.n", "_lead.k") & _early("at", "n", "_lead.n"))
         found = stored(_verified(pairs.select(F.col("node").alias("a"), F.col("_lead.node").alias("b")).distinct(), sets), f"join-leaders-{i}")
         links.append(found)
         # Everyone follows the first of the leaders similar to it; a leader without one follows itself.
-        follow = found.groupBy("a").agg(F.min(F.struct(F.xxhash64("b", F.lit(i)), F.col("b").alias("to"))).alias("_to"))
-        labels = labels.join(follow, F.col("node") == F.col("a"), "left").withColumn(f"label_{i}", F.coalesce("_to.to", "node")).drop("a", "_to")
+        follow = found.groupBy("a").agg(F.min("b").alias("_to"))
+        labels = labels.join(follow, F.col("node") == F.col("a"), "left").withColumn(f"label_{i}", F.coalesce("_to", "node")).drop("a", "_to")
 
     # What is left: pairs that share a prefix member, but no leader. In each group, only those outside its largest following look for partners.
     labels = stored(labels, "join-labels")
-    members = first.select("node", "gram").join(labels, "node")
-    following = members.groupBy("gram", "label_0").agg(F.count(F.lit(1)).alias("_count")).groupBy("gram")
-    largest = following.agg(F.max(F.struct("_count", "label_0"))["label_0"].alias("_largest"), F.count(F.lit(1)).alias("_labels")).where("_labels > 1")
-    seekers = members.join(largest, "gram").where("label_0 <> _largest").drop("_largest", "_labels")
+    members = first.select("node", "gram", "at").join(labels, "node")
+    following = members.groupBy("gram", "label_0").agg(F.count(F.lit(1)).alias("_count"), F.min("n").alias("_n")).groupBy("gram")
+    largest = following.agg(F.max(F.struct("_count", "label_0"))["label_0"].alias("_largest"), F.count(F.lit(1)).alias("_labels"), F.min("_n").alias("_least")).where("_labels > 1")
+    seekers = members.join(largest, "gram").where((F.col("label_0") != F.col("_largest")) & _may_link("n", "k", "_least", "n") & _early("at", "n", "_least"))
+    seekers = seekers.drop("_largest", "_labels", "_least")
     seekers = seekers.select(*[F.col(c).alias(c if c == "gram" else f"_{c}") for c in seekers.columns])
     apart = [F.col(f"label_{i}") != F.col(f"_label_{i}") for i in range(LEADERS)]
-    pairs = members.join(seekers, "gram").where(_similar_sizes("n", "_n") & (F.col("node") != F.col("_node")))
+    pairs = members.join(seekers, "gram").where(_may_link("n", "k", "_n", "_k") & _early("at", "n", "_n") & _early("_at", "_n", "n") & (F.col("node") != F.col("_node")))
     for test in apart:
         pairs = pairs.where(test)
     rest = pairs.select(F.greatest("node", "_node").alias("a"), F.least("node", "_node").alias("b")).distinct()
