@@ -1,41 +0,0 @@
-"""Column expressions shared by the operators: strict typing and line text."""
-
-from tubejoin.functions.casts import (
-    failing_columns,
-    is_unparsable,
-    to_boolean_word,
-    to_date_strict,
-    to_double_strict,
-    to_long_strict,
-    to_measure,
-    to_type_strict,
-)
-from tubejoin.functions.text import (
-    csv_fields,
-    csv_raw_fields,
-    dict_record,
-    field_at,
-    json_record,
-    naive_fields,
-    strip_final_cr,
-    unquote,
-)
-
-__all__ = [
-    "csv_fields",
-    "csv_raw_fields",
-    "dict_record",
-    "failing_columns",
-    "field_at",
-    "is_unparsable",
-    "json_record",
-    "naive_fields",
-    "strip_final_cr",
-    "to_boolean_word",
-    "to_date_strict",
-    "to_double_strict",
-    "to_long_strict",
-    "to_measure",
-    "to_type_strict",
-    "unquote",
-]

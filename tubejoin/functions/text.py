@@ -14,8 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One CSV field after a separating comma: plain characters or quoted runs, where
-# an unclosed quote runs to the end of the line.
-CSV_FIELD_PATTERN = r',((?:[^,"]|"[^"]*(?:"|\z))*)'
+# an unclosed quote runs to the end of the line. Possessive repeats never step
+# back, so fields may be of any length.
+CSV_FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
 
 
 def _c(c) -> Column:

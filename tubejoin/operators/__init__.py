@@ -1,37 +0,0 @@
-"""DataFrame-to-DataFrame operators: parsing, joins, slots, validation, tables."""
-
-from tubejoin.operators.joins import cogroup, left_join_first, one_per_key
-from tubejoin.operators.keyed import LANDING_ORDER, first_per_key, latest_per_key
-from tubejoin.operators.observe import tap, tap_report
-from tubejoin.operators.parse import conform_schema, filter_by_key, parse_positional
-from tubejoin.operators.slots import (
-    UNUSED_SLOT,
-    bill_slots_long,
-    has_slot_gap,
-    slot_used,
-    used_component_set,
-    used_slot_count,
-)
-from tubejoin.operators.validate import budget_report, missing_columns
-
-__all__ = [
-    "LANDING_ORDER",
-    "UNUSED_SLOT",
-    "bill_slots_long",
-    "budget_report",
-    "cogroup",
-    "conform_schema",
-    "filter_by_key",
-    "first_per_key",
-    "has_slot_gap",
-    "latest_per_key",
-    "left_join_first",
-    "missing_columns",
-    "one_per_key",
-    "parse_positional",
-    "slot_used",
-    "tap",
-    "tap_report",
-    "used_component_set",
-    "used_slot_count",
-]

@@ -1,4 +1,4 @@
-"""Enrichment joins that never multiply rows, and key co-grouping.
+"""Enrichment joins that never multiply rows.
 
 ``left_join_first`` is the join of the denormalising jobs: every left row
 yields exactly one output row, carrying one whole right row of its key or
@@ -101,19 +101,3 @@ def left_join_first(
             out.append(F.col(c))
     out += [F.col(_right_name(i)).alias(c) for c, i in index.items() if c not in left.columns]
     return joined.select(*out)
-
-
-def cogroup(inputs: dict, key: str) -> DataFrame:
-    """Group several inputs by ``key``: one row per key found in any input,
-    with one array of whole rows per input (empty when it has none).
-
-    Each group's rows are held together, so use it where groups are bounded;
-    the counting reports aggregate instead.
-    """
-    parts = []
-    for tag, df in inputs.items():
-        parts.append(df.select(F.col(key).alias(key), F.struct(*df.columns).alias(tag)))
-    unioned = parts[0]
-    for p in parts[1:]:
-        unioned = unioned.unionByName(p, allowMissingColumns=True)
-    return unioned.groupBy(key).agg(*[F.collect_list(tag).alias(tag) for tag in inputs])

@@ -3,7 +3,8 @@
 A failed ``mode('overwrite').saveAsTable`` can leave no table at all, so a
 publish writes a staging table first, counting rows with an observation on
 the write itself (no second scan), and swaps it in only when the caller's
-check passes. The swap is a drop and a rename: two catalog steps, not atomic.
+check passes. The old table is renamed aside first, and comes back at the next
+publish if a run stops in between.
 """
 
 from __future__ import annotations
@@ -25,8 +26,7 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 def create_empty_table(spark: SparkSession, name: str, schema) -> None:
     """Replace ``name`` with an empty table of ``schema``."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.createDataFrame([], schema).write.mode("overwrite").saveAsTable(name)
+    replace_table(spark.createDataFrame([], schema), name)
 
 
 def stage_table(df: DataFrame, name: str, metrics=None, partition_by=None) -> tuple[str, dict]:
@@ -37,6 +37,7 @@ def stage_table(df: DataFrame, name: str, metrics=None, partition_by=None) -> tu
     staging table name and the observed metrics.
     """
     spark = df.sparkSession
+    restore_table(spark, name)
     staging = f"{name}__staging_{uuid.uuid4().hex[:8]}"
     obs = Observation(f"stage_{uuid.uuid4().hex[:8]}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows_written"), *(metrics or []))
@@ -48,12 +49,26 @@ def stage_table(df: DataFrame, name: str, metrics=None, partition_by=None) -> tu
     return staging, dict(obs.get)
 
 
+def _aside(name: str) -> str:
+    return f"{name}__previous"
+
+
+def restore_table(spark: SparkSession, name: str) -> None:
+    """Bring back the previous table after a stop in the middle of ``swap_in``."""
+    if spark.catalog.tableExists(_aside(name)):
+        if spark.catalog.tableExists(name):
+            spark.sql(f"DROP TABLE {_quote(_aside(name))}")
+        else:
+            spark.sql(f"ALTER TABLE {_quote(_aside(name))} RENAME TO {_quote(name)}")
+
+
 def swap_in(spark: SparkSession, staging: str, name: str) -> None:
-    """Replace ``name`` by the staging table."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    short = name.split(".")[-1]
-    target = name if "." in name else short
-    spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(target)}")
+    """Replace ``name`` by the staging table. The old one is dropped only when the new one is in its place."""
+    restore_table(spark, name)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(_aside(name))}")
+    spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(_aside(name))}")
 
 
 def discard(spark: SparkSession, staging: str) -> None:

@@ -11,19 +11,3 @@ def missing_columns(columns) -> Column:
     return F.array_compact(
         F.array(*[F.when(F.col(c).isNull() | (F.col(c) == ""), F.lit(c)) for c in columns])
     )
-
-
-def budget_report(flagged: DataFrame, bad_col: str, max_bad_records: int) -> DataFrame:
-    """One row: rows_read, bad_rows, max_bad_records and whether the load passes.
-
-    Counts are one aggregation, combined map-side.
-    """
-    return flagged.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col(bad_col)).alias("bad_rows"),
-    ).select(
-        "rows_read",
-        "bad_rows",
-        F.lit(max_bad_records).cast("bigint").alias("max_bad_records"),
-        (F.col("bad_rows") <= F.lit(max_bad_records)).alias("passes"),
-    )

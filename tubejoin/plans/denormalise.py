@@ -7,13 +7,15 @@ the current row (latest landing, then file, then line), from plain files the
 first row in file order. Values stay text exactly as stored.
 
 Plan shape: the bill and the component table are each reduced to one row per
-key by an aggregation that Spark combines map-side; the component reduction
-is computed once and reused for every slot looked up. Joins are chosen by
+key by a window whose limit Spark applies before the shuffle; the component
+reduction is computed once and reused for every slot looked up. Joins are chosen by
 adaptive execution from measured sizes.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,8 @@ from tubejoin.schemas import (
     slot_key,
 )
 from tubejoin.sinks.files import write_json_records, write_manifest, write_text_records
-from tubejoin.sources.landed import read_text_lines
+from tubejoin.session import fresh_dir
+from tubejoin.sources.landed import data_lines, read_text_lines
 from tubejoin.sources.tables import read_bills, read_components, read_quotes
 
 # Order of a landed text file's lines.
@@ -121,15 +124,11 @@ def join_price_bill(spark: SparkSession, data_dir: str) -> DataFrame:
     return denormalise_tables(q, b, None, slots=())
 
 
-def refresh_current_quotes_view_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    q, b, c = _tables(spark, data_dir)
-    return denormalise_tables(q, b, c, slots=(1,))
-
-
 def quotes_view_as_of(spark: SparkSession, data_dir: str, as_of: str = "2015-01-01 00:00:00") -> DataFrame:
     """The current-quotes view as it stood at ``as_of`` (UTC): only rows landed
     at or before it count, for quotes and for the current bill and component."""
-    cutoff = F.to_timestamp(F.lit(as_of))
+    moment = dt.datetime.fromisoformat(as_of).replace(tzinfo=dt.timezone.utc)
+    cutoff = F.timestamp_micros(F.lit((moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)))
     q = read_quotes(spark, data_dir).where(F.col("received_at") <= cutoff).select(*QUOTE_FIELDS)
     b = read_bills(spark, data_dir).where(F.col("received_at") <= cutoff)
     c = read_components(spark, data_dir).where(F.col("received_at") <= cutoff)
@@ -308,3 +307,40 @@ LEFT_JOIN_FIRST_SQL = (
     + ", ".join(f"c.{a}" for a in COMPONENT_ATTRIBUTES)
     + " FROM bill_of_materials l LEFT JOIN comp c ON c.component_id = l.component_id_1"
 )
+
+
+def denormalise_landed_lines(lines: DataFrame, output_dir: str) -> DataFrame:
+    """Quotes of landed CSV lines with their bill and its first component, written to ``output_dir``.
+
+    ``lines`` (src_file, line_no, feed, line) hold the files of all three feeds. Fields bind by position after a
+    split on every comma; lines with too few are left out of the join and written to ``short_lines``. Of several
+    lines of a key the first in file order counts. Records are written as text, as JSON lines and named in a
+    manifest; the result has their columns after src_file and line_no.
+    """
+    spark = lines.sparkSession
+    order = ("src_file", "line_no")
+
+    def parsed(feed: str, names) -> DataFrame:
+        fields = parse_positional(data_lines(lines, feed), names, keep=order)
+        return fields.withColumn("feed", F.lit(feed)).withColumn("short", F.col("field_count") < len(names))
+
+    feeds = {"price_quote": QUOTE_FIELDS, "bill_of_materials": BILL_FIELDS, "comp_boss": COMPONENT_FIELDS}
+    tables = {feed: parsed(feed, names) for feed, names in feeds.items()}
+    quotes, bills, comps = (t.where("not short") for t in tables.values())
+    bill_one = first_per_key(bills, "tube_assembly_id", order, BILL_SLOT_FIELDS)
+    comp_one = first_per_key(comps, "component_id", order, COMPONENT_ATTRIBUTES)
+    records = enrich(quotes.select(*order, *QUOTE_FIELDS), bill_one, comp_one, (1,)).select(*order, *output_columns((1,)))
+    records.write.parquet(f"{output_dir}/records")
+    written = spark.read.schema(records.schema).parquet(f"{output_dir}/records")
+    write_json_records(written.drop(*order), f"{output_dir}/json")
+    write_text_records(written.drop(*order), f"{output_dir}/text")
+    write_manifest(spark, f"{output_dir}/text", f"{output_dir}/records.json")
+    short = [t.where("short").select(*order, "feed", "field_count") for t in tables.values()]
+    short[0].unionByName(short[1]).unionByName(short[2]).write.parquet(f"{output_dir}/short_lines")
+    return written
+
+
+def denormalise_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole file job over one delivery of landed CSV files."""
+    lines = spark.read.parquet(f"{data_dir}/delivery_lines.parquet")
+    return denormalise_landed_lines(lines, output_dir or fresh_dir(spark, "denormalised_delivery"))

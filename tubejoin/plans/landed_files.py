@@ -280,23 +280,18 @@ FROM (SELECT src_file, line_no, {_SQL_CSV} AS c FROM feed_lines
 
 
 def check_bad_records(spark: SparkSession, data_dir: str, max_bad_records: int = 0) -> DataFrame:
-    """Per feed: data lines read, bad lines, the budget and whether a load would pass."""
-    fl = read_feed_lines(spark, data_dir)
-    parts = []
-    for feed in FEEDS:
-        lines = csv_data_lines(fl, feed)
-        parts.append(
-            lines.select(F.lit(feed).alias("table_name"), line_is_bad(feed, F.col("fields"), F.col("field_count")).alias("bad"))
-        )
-    allp = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return allp.groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("rows_read"), F.count_if("bad").alias("bad_rows")
-    ).select(
+    """Per feed: data lines read, bad lines, the budget and whether a load would pass. A feed without data lines has a row too."""
+    lines = csv_data_lines(read_feed_lines(spark, data_dir), None)
+    bad = F.coalesce(*[F.when(F.col("feed") == feed, line_is_bad(feed, F.col("fields"), F.col("field_count"))) for feed in FEEDS])
+    counts = lines.select("feed", bad.alias("bad")).groupBy("feed").agg(F.count(F.lit(1)).alias("read"), F.count_if("bad").alias("bad"))
+    feeds = spark.createDataFrame([(feed,) for feed in FEEDS], "table_name string")
+    found = feeds.join(counts, F.col("feed") == F.col("table_name"), "left").na.fill(0, ["read", "bad"])
+    return found.select(
         "table_name",
-        "rows_read",
-        "bad_rows",
+        F.col("read").alias("rows_read"),
+        F.col("bad").alias("bad_rows"),
         F.lit(max_bad_records).cast("bigint").alias("max_bad_records"),
-        (F.col("bad_rows") <= F.lit(max_bad_records)).alias("passes"),
+        (F.col("bad") <= F.lit(max_bad_records)).alias("passes"),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tubejoin.functions.casts import to_type_strict
-from tubejoin.operators.tables import replace_table
+from tubejoin.operators.tables import create_empty_table, replace_table
 from tubejoin.plans.common import publish_database
 from tubejoin.plans.landed_files import CHECK_BAD_RECORDS_SQL, line_is_bad
 from tubejoin.schemas import FEEDS, QUOTE_TYPES
@@ -69,6 +69,11 @@ def load_feed(lines: DataFrame, feed: str, table: str, max_bad_records: int = 0)
     }
 
 
+def create_feed_table(spark: SparkSession, feed: str, table: str) -> None:
+    """Replace ``table`` with an empty one that has the declared columns of ``feed``."""
+    create_empty_table(spark, table, T.StructType([T.StructField(n, t) for n, t in feed_types(feed).items()]))
+
+
 def _load(spark: SparkSession, data_dir: str, feed: str, max_bad_records: int, database: str | None) -> DataFrame:
     database = database or publish_database(spark)
     lines = csv_data_lines(read_feed_lines(spark, data_dir), feed)

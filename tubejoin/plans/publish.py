@@ -13,11 +13,13 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tubejoin.functions.casts import failing_columns, to_type_strict
 from tubejoin.operators.observe import tap, tap_report
 from tubejoin.operators.parse import conform_schema
-from tubejoin.operators.tables import _quote, replace_table
+from tubejoin.operators.tables import replace_table, swap_in
+from tubejoin.operators.versions import complete_versions, read_version, write_version
 from tubejoin.plans.bill_reports import upsert_frame
 from tubejoin.plans.common import publish_database
 from tubejoin.plans.denormalise import denormalise_quotes, denormalise_tables
@@ -99,7 +101,8 @@ def tap_quotes(spark: SparkSession, data_dir: str, label: str = "?????", sample_
 
 def _publish_typed(df: DataFrame, table: str, quarantine: str) -> dict:
     """Write typed rows once, split by ``errors``; publish the good ones as
-    ``table`` and the failed ones, with their failing columns, as ``quarantine``.
+    ``table`` and the failed ones as ``quarantine``, with the names of the failing
+    columns, the quote fields as they came (raw_*) and their source file and line.
 
     The good rows land in a fresh folder that becomes the table's location
     only after the write succeeded; the previous table is then dropped.
@@ -111,26 +114,27 @@ def _publish_typed(df: DataFrame, table: str, quarantine: str) -> dict:
         obs, F.count_if(~F.col("quarantined")).alias("rows_written"), F.count_if("quarantined").alias("rows_quarantined")
     )
     flagged.write.mode("overwrite").partitionBy("quarantined").parquet(folder)
-    good_cols = [c for c in df.columns if c != "errors"]
+    good_cols = [c for c in df.columns if c not in ("errors", "src_file", "src_line") and not c.startswith("raw_")]
     for name, part, cols in ((table, "false", good_cols), (quarantine, "true", df.columns)):
         schema = df.select(*cols).schema
         staging = f"{name}__staging_{uuid.uuid4().hex[:8]}"
         spark.catalog.createTable(staging, path=f"{folder}/quarantined={part}", source="parquet", schema=schema)
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-        spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
+        swap_in(spark, staging, name)
     return {"rows_written": int(obs.get["rows_written"]), "rows_quarantined": int(obs.get["rows_quarantined"])}
 
 
 def _typed_joined(spark: SparkSession, data_dir: str, slots) -> DataFrame:
     """Quotes joined to their current bill (and slot components), the quote
     fields typed as declared and ``errors`` naming fields that failed typing."""
-    q = read_quotes(spark, data_dir, lineage=False)
-    joined = denormalise_tables(q, read_bills(spark, data_dir), read_components(spark, data_dir), slots=slots)
+    lineage = ("src_file", "src_line")
+    joined = denormalise_tables(read_quotes(spark, data_dir), read_bills(spark, data_dir), read_components(spark, data_dir), slots, lineage)
     typed = [to_type_strict(F.col(f.name), f.dataType).alias(f.name) for f in typed_quote_schema().fields]
     extra = [F.col(c) for c in BILL_SLOT_FIELDS] + [F.col(c) for n in slots for c in slot_attributes(n)]
-    out = joined.select(*typed, *extra, failing_columns(TYPED_QUOTE_FIELDS).alias("errors"))
+    errors = failing_columns(TYPED_QUOTE_FIELDS)
+    raw = [F.when(F.size(errors) > 0, F.col(c)).alias(f"raw_{c}") for c in QUOTE_FIELDS]
+    out = joined.select(*typed, *extra, errors.alias("errors"), *raw, *lineage)
     declared = price_bill_comp_schema().fieldNames()
-    return out.select(*declared, *[c for n in slots for c in slot_attributes(n)], "errors")
+    return out.select(*declared, *[c for n in slots for c in slot_attributes(n)], "errors", *[f"raw_{c}" for c in QUOTE_FIELDS], *lineage)
 
 
 def publish_price_bill_comp_table(
@@ -186,47 +190,38 @@ def refresh_current_quotes_view(spark: SparkSession, data_dir: str, database: st
     return spark.table(name)
 
 
-def merge_latest(stored: DataFrame | None, batch: DataFrame, key: str, values, table: str) -> dict:
-    """Merge a batch of landed rows into the stored current table ``table``:
-    per key the row with the greatest (received_at, src_file, src_line) wins,
-    so merging is order-free and idempotent. The stored table is replaced
-    only after the merged version is written."""
-    cols = [key, *values, "received_at", "src_file", "src_line"]
-    rows = batch.select(*cols)
-    if stored is not None:
-        rows = rows.unionByName(stored.select(*cols))
-    merged = upsert_frame(rows, key, list(values) + ["src_file", "src_line"]).select(*cols)
-    return replace_table(merged, table)
-
-
-def _merge_in_batches(spark, df: DataFrame, key: str, values, table: str, batch_column) -> DataFrame:
-    """Merge ``df`` into ``table`` one landing batch at a time (oldest first)."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
-    batches = sorted(r[0] for r in df.select(batch_column.alias("b")).distinct().collect())
-    for b in batches:
-        stored = spark.table(table) if spark.catalog.tableExists(table) else None
-        merge_latest(stored, df.where(batch_column == F.lit(b)), key, values, table)
-    return spark.table(table).select(key, *values, "received_at")
-
-
-def upsert_bill_of_materials(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Keep one current bill per assembly, merging the landed bill rows into a
-    stored table one landing year at a time; return the merged table."""
-    database = database or publish_database(spark)
-    bills = read_bills(spark, data_dir)
-    return _merge_in_batches(
-        spark, bills, "tube_assembly_id", BILL_SLOT_FIELDS, f"{database}.current_bill_of_materials",
-        F.year("received_at"),
-    )
+def merge_latest(folder: str, version: int, batch: DataFrame, key: str, values) -> None:
+    """Merge a batch of landed rows into the current rows kept in ``folder`` (see ``operators.versions``).
+
+    Per key the row with the greatest (received_at, src_file, src_line) wins, so merging is order-free and a batch
+    merged again changes nothing. A failed merge leaves the earlier version as it was.
+    """
+    rows = batch.select(key, *values, "received_at", "src_file", "src_line")
+    stored = read_version(batch.sparkSession, folder, rows.schema, before=version)
+    merged = upsert_frame(rows.unionByName(stored), key, [*values, "src_file", "src_line"])
+    write_version(merged.select(*rows.columns), folder, version)
 
 
-def upsert_comp_boss(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Keep one current attribute row per component, merged by landing year."""
-    database = database or publish_database(spark)
-    comps = read_components(spark, data_dir)
-    return _merge_in_batches(
-        spark, comps, "component_id", COMPONENT_ATTRIBUTES, f"{database}.current_comp_boss", F.year("received_at")
-    )
+def _merge_by_year(spark: SparkSession, df: DataFrame, key: str, values, folder: str) -> DataFrame:
+    """Merge ``df`` into ``folder`` one landing year at a time, after what is stored there, and return the current rows."""
+    year = F.year("received_at")
+    done = max(complete_versions(spark, folder), default=0)
+    for i, (landed,) in enumerate(sorted(df.select(year).distinct().collect()), 1):
+        merge_latest(folder, done + i, df.where(year == F.lit(landed)), key, values)
+    columns = df.select(key, *values, "received_at", "src_file", "src_line")
+    return read_version(spark, folder, columns.schema).select(key, *values, "received_at")
+
+
+def upsert_bill_of_materials(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Keep one current bill per assembly in ``folder``, merging the landed bill rows one landing year at a time."""
+    folder = folder or fresh_dir(spark, "current_bills")
+    return _merge_by_year(spark, read_bills(spark, data_dir), "tube_assembly_id", BILL_SLOT_FIELDS, folder)
+
+
+def upsert_comp_boss(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Keep one current attribute row per component in ``folder``, merged by landing year."""
+    folder = folder or fresh_dir(spark, "current_components")
+    return _merge_by_year(spark, read_components(spark, data_dir), "component_id", COMPONENT_ATTRIBUTES, folder)
 
 
 HISTORY_ORDER = ("received_at", "src_file", "src_line")
@@ -252,28 +247,47 @@ def bill_versions(lines: DataFrame) -> DataFrame:
     )
 
 
-def bill_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each assembly's bill versions with validity intervals."""
-    return bill_versions(read_bills(spark, data_dir))
-
+def merge_bill_history(folder: str, batch: int, new_lines: DataFrame) -> DataFrame:
+    """Merge bill lines into the history kept in ``folder`` and return it, with ``changed`` telling what this batch altered.
 
-def merge_bill_history(history: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Merge new bill lines into a stored history: assemblies the batch does
-    not touch keep their versions; for the others each stored version is one
-    line at its ``valid_from`` and the versions are rebuilt with the new
-    lines, closing the previous current version. Exact when batches arrive
-    in landing order."""
-    touched = new_lines.select("tube_assembly_id").distinct()
-    keep = history.join(touched, "tube_assembly_id", "left_anti")
-    old_as_lines = history.join(touched, "tube_assembly_id", "left_semi").select(
-        "tube_assembly_id",
-        *BILL_SLOT_FIELDS,
-        F.col("valid_from").alias("received_at"),
-        F.lit("").alias("src_file"),
-        F.col("version").cast("bigint").alias("src_line"),
-    )
-    new = new_lines.select("tube_assembly_id", *BILL_SLOT_FIELDS, *HISTORY_ORDER)
-    return keep.unionByName(bill_versions(old_as_lines.unionByName(new)))
+    The folder keeps every line, so one that comes late may split, move or renumber versions; only assemblies that
+    the batch touches are built anew. A failed merge leaves the history as it was; merge that batch again before the next.
+    """
+    spark = new_lines.sparkSession
+    lines = new_lines.select("tube_assembly_id", *BILL_SLOT_FIELDS, *HISTORY_ORDER)
+    write_version(lines.dropDuplicates(["src_file", "src_line"]), f"{folder}/lines", batch)
+    known = spark.read.schema(T.StructType([*lines.schema, T.StructField("v", T.LongType())])).parquet(f"{folder}/lines")
+    known = known.where(F.col("v") <= batch)
+    touched = known.where(F.col("v") == batch).select(F.col("tube_assembly_id").alias("_id")).distinct()
+    same = F.col("tube_assembly_id").eqNullSafe(F.col("_id"))
+    rebuilt = bill_versions(known.join(touched, same, "left_semi"))
+    schema = rebuilt.withColumn("changed", F.lit(True)).schema
+    before = read_version(spark, f"{folder}/history", schema, before=batch).drop("changed")
+    old = before.select(F.struct(*rebuilt.columns).alias("_old"), F.col("tube_assembly_id").alias("_id"), F.col("version").alias("_version"))
+    compared = rebuilt.join(old, same & (F.col("version") == F.col("_version")), "left")
+    changed = compared.select(*rebuilt.columns, (~F.struct(*rebuilt.columns).eqNullSafe(F.col("_old"))).alias("changed"))
+    kept = before.join(touched, same, "left_anti").withColumn("changed", F.lit(False))
+    write_version(kept.unionByName(changed), f"{folder}/history", batch)
+    return read_version(spark, f"{folder}/history", schema)
+
+
+def bill_history_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Bill history after merging all batches of ``bill_batches`` in their order."""
+    lines = spark.read.parquet(f"{data_dir}/bill_batches.parquet")
+    folder = folder or fresh_dir(spark, "bill_history")
+    for (batch,) in sorted(lines.select("batch").distinct().collect()):
+        history = merge_bill_history(folder, batch, lines.where(F.col("batch") == batch))
+    return history
+
+
+def bill_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each assembly's bill versions with validity intervals, from the earlier half of the landed lines and then the later one."""
+    lines = read_bills(spark, data_dir)
+    folder = folder or fresh_dir(spark, "bill_history")
+    landed = F.unix_micros("received_at")
+    half = lines.select(F.percentile_approx(landed, 0.5)).first()[0] or 0
+    merge_bill_history(folder, 1, lines.where(landed <= half))
+    return merge_bill_history(folder, 2, lines.where(landed > half)).drop("changed")
 
 
 BILL_HISTORY_SQL = f"""

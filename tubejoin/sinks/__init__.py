@@ -1,17 +0,0 @@
-"""Sinks for joined records."""
-
-from tubejoin.sinks.files import (
-    read_manifest,
-    record_files,
-    write_json_records,
-    write_manifest,
-    write_text_records,
-)
-
-__all__ = [
-    "read_manifest",
-    "record_files",
-    "write_json_records",
-    "write_manifest",
-    "write_text_records",
-]

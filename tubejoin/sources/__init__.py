@@ -1,31 +0,0 @@
-"""Sources: the landed feed tables and landed text files."""
-
-from tubejoin.sources.landed import (
-    csv_data_lines,
-    data_lines,
-    header_lines,
-    read_text_lines,
-)
-from tubejoin.sources.tables import (
-    read_bills,
-    read_components,
-    read_feed,
-    read_feed_lines,
-    read_quotes,
-    read_table,
-    table_path,
-)
-
-__all__ = [
-    "csv_data_lines",
-    "data_lines",
-    "header_lines",
-    "read_bills",
-    "read_components",
-    "read_feed",
-    "read_feed_lines",
-    "read_quotes",
-    "read_table",
-    "read_text_lines",
-    "table_path",
-]

@@ -35,7 +35,7 @@ def header_lines(feed_lines: DataFrame) -> DataFrame:
     )
 
 
-def csv_data_lines(feed_lines: DataFrame, feed: str) -> DataFrame:
+def csv_data_lines(feed_lines: DataFrame, feed: str | None) -> DataFrame:
     """The data lines a CSV loader reads: header and empty lines skipped, with
     the quote-aware field values and their count."""
     return (

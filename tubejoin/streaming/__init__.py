@@ -1,29 +0,0 @@
-"""Structured Streaming jobs: landing files in, checkpointed results out."""
-
-from tubejoin.streaming.jobs import (
-    COUNTS_SCHEMA,
-    MONITOR_SCHEMA,
-    bad_record_monitor,
-    bill_upserts,
-    dedupe_quote_lines,
-    denormalise_quote_stream,
-    ingest_landed_quote_lines,
-    ingest_typed_quotes,
-    landing_stream,
-    quote_counts_by_day,
-    read_latest_version,
-)
-
-__all__ = [
-    "COUNTS_SCHEMA",
-    "MONITOR_SCHEMA",
-    "bad_record_monitor",
-    "bill_upserts",
-    "dedupe_quote_lines",
-    "denormalise_quote_stream",
-    "ingest_landed_quote_lines",
-    "ingest_typed_quotes",
-    "landing_stream",
-    "quote_counts_by_day",
-    "read_latest_version",
-]

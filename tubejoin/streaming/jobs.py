@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tubejoin.functions.casts import failing_columns, to_date_strict, to_type_strict
 from tubejoin.functions.text import csv_fields, strip_final_cr
+from tubejoin.operators.versions import complete_versions, read_version, write_version
 from tubejoin.plans.denormalise import enrich
 from tubejoin.plans.landed_files import line_is_bad
 from tubejoin.plans.publish import merge_latest
@@ -45,29 +46,14 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
 
 
 def versioned_writer(out_dir: str):
-    """foreachBatch writer that stores batch ``n``'s complete result in its own
-    folder ``out_dir/v=<n>``; a replayed batch overwrites its folder. The
-    latest complete version is the current result."""
+    """foreachBatch writer that stores each batch's complete result as a version of ``out_dir``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/v={batch_id:012d}")
+        write_version(batch, out_dir, batch_id)
 
     return write
 
 
-def read_latest_version(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
-    """The newest complete version (one with a ``_SUCCESS`` marker) written by
-    ``versioned_writer``. Only folder names are listed, on the driver."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted((st.getPath().getName() for st in fs.listStatus(root)), reverse=True) if fs.exists(root) else []
-    for name in names:
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{name}/_SUCCESS")):
-            return spark.read.schema(schema).parquet(f"{out_dir}/{name}")
-    return spark.createDataFrame([], schema)
-
-
 def quote_counts_by_day(
     quotes: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -90,22 +76,25 @@ def quote_counts_by_day(
 COUNTS_SCHEMA = T.StructType([T.StructField("quote_date", T.DateType()), T.StructField("quote_rows", T.LongType())])
 
 
-def dedupe_quote_lines(
-    quotes: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, delay: str = "1 day"
-) -> StreamingQuery:
-    """Append each landed quote line once, dropping lines read again.
+def dedupe_quote_lines(quotes: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append each landed quote line once to ``out_dir``, dropping lines read again.
 
-    A line is (src_file, src_line); copies share their landing time, so the
-    key includes ``received_at`` and the watermark lets Spark forget lines
-    older than ``delay`` behind the newest landing: the seen-set stays
-    bounded and survives restarts in the checkpoint.
+    A line is (src_file, src_line). What is written already is the set of seen lines, so it survives restarts and
+    forgets nothing, however late a file lands. Copies share their landing time: a batch is compared only with
+    lines of its own landing days, which are folders of the output.
     """
-    deduped = quotes.withWatermark("received_at", delay).dropDuplicates(["src_file", "src_line", "received_at"])
-    writer = (
-        deduped.writeStream.outputMode("append").format("parquet").option("path", out_dir)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _start(writer, trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.withColumn("landed", F.to_date("received_at")).dropDuplicates(["src_file", "src_line"])
+        if any(v < batch_id for v in complete_versions(spark, out_dir)):
+            days = fresh.select("landed").distinct()
+            seen = spark.read.schema(batch.schema).parquet(out_dir).where(F.col("v") < batch_id)
+            seen = seen.withColumn("landed", F.col("landed").cast("date")).join(days, "landed", "left_semi")
+            fresh = fresh.join(seen.select("landed", "src_file", "src_line"), ["landed", "src_file", "src_line"], "left_anti")
+        fresh.select(*batch.columns, "landed").write.mode("overwrite").partitionBy("landed").parquet(f"{out_dir}/v={batch_id:012d}")
+
+    return _start(quotes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
 
 
 def bad_record_monitor(
@@ -195,20 +184,17 @@ def ingest_landed_quote_lines(
     return _start(writer, trigger)
 
 
-def bill_upserts(
-    bills: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Merge each micro-batch of landed bill rows into the current-bill table:
-    the latest landed row per assembly wins, so a replayed batch changes
-    nothing and a late older row never replaces a newer one."""
+def bill_upserts(bills: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Merge each micro-batch of landed bill rows into the current bills kept in ``out_dir``.
+
+    The latest landed row per assembly wins. Each batch writes a version of its own, built on the one before it, so
+    a stop at any time loses nothing and a batch that runs again replaces only its own version.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stored = spark.table(table) if spark.catalog.tableExists(table) else None
-        merge_latest(stored, batch, "tube_assembly_id", BILL_SLOT_FIELDS, table)
+        merge_latest(out_dir, batch_id, batch, "tube_assembly_id", BILL_SLOT_FIELDS)
 
-    writer = bills.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return _start(writer, trigger)
+    return _start(bills.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), trigger)
 
 
 def denormalise_quote_stream(
