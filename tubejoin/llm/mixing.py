@@ -112,7 +112,7 @@ def draw_documents(docs: DataFrame) -> DataFrame:
     """The rows of `docs` as often as the mix takes them, rounded to whole texts. Rows equal in id, source and text count as one."""
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "source", "text"))
     pieces = mix_documents(keyed.select(F.col("_key").alias("doc_id"), "source", "text"))
-    times = pieces.groupBy("doc_id").agg(F.round(F.sum("words") / F.max("size")).cast("int").alias("_times")).where("_times > 0")
+    times = pieces.groupBy("doc_id").agg(F.round(F.try_divide(F.sum("words"), F.max("size"))).cast("int").alias("_times")).where("_times > 0")
     copy = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
     once = keyed.join(times.withColumnRenamed("doc_id", "_key"), "_key").withColumn("_copy", copy).where("_copy = 1")
     return once.withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)

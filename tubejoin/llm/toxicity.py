@@ -3,7 +3,8 @@
 A lexicon of word beginnings that mark toxic texts is learned from labelled
 texts. Features are densities: words of the lexicon by strength, those near a
 second-person word, capitals, punctuation and obfuscated spellings. Labels enter
-through one bounded sample; half of it fits lexicon and trees, half calibrates.
+through one bounded sample; half of it gives the lexicon, half fits trees and
+calibration.
 """
 
 from __future__ import annotations
@@ -131,10 +132,9 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, trees: int =
     lexicon = learn_lexicon(chosen.where("fits"))
     rows = chosen.select(F.struct("fits", "toxic").alias("row"), "text").mapInArrow(dense_features(lexicon), "row struct<fits boolean, toxic long>, features array<double>")
     rows = stored(rows.select("row.*", "features"), "toxicity-features")
-    # The lexicon has seen the first half, so trees and calibration each learn from texts that are new to it.
-    second = F.crc32(F.col("features").cast("string")) % 2 == 0
+    # The lexicon has seen the first half, so trees and calibration learn from texts that are new to it.
     fresh = rows.where("not fits")
-    fitted = fresh.where(second).withColumn("features", array_to_vector("features")).repartition(2)
+    fitted = fresh.withColumn("features", array_to_vector("features"))
     boosted = GBTClassifier(labelCol="toxic", maxIter=trees, maxDepth=3, seed=7, stepSize=0.2).fit(fitted)
     model = ToxicityModel(lexicon, boosted, None, 0.0)
     judged = model.margins(fresh).select(F.col("toxic").cast("double").alias("toxic"), "margin")
