@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-PIECE_BYTES = 4_000_000
+PIECE_BYTES = 3_000_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 

@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tubejoin.llm.batches import pieces, texts
-from tubejoin.llm.bpe import PIECE_BYTES, read_definition, tokenizer
+from tubejoin.llm.bpe import read_definition, tokenizer
 from tubejoin.llm.storage import stored
 from tubejoin.session import fresh_dir
 
+PIECE_BYTES = 4_000_000
 BLOCK = 1024
 RENEW = 128
 END = 2

@@ -33,6 +33,7 @@ WORDS = 5
 PERCENT = 80
 SHARE = 0.3
 LEADERS = 2
+MOST_SENT = 1_000_000
 
 
 def _sets(strings: pa.LargeStringArray) -> Iterator[np.ndarray]:
@@ -113,6 +114,8 @@ def similar_links(docs: DataFrame, rows: DataFrame) -> DataFrame:
     nodes = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"))
     open_ = nodes.join(alone, "node", "left").where(F.coalesce("_alone", F.lit(0)) < _prefix(F.col("n")))
     open_ = stored(open_.select(F.xxhash64("doc_id").alias("_key")).distinct(), "join-open")
+    if open_.count() <= MOST_SENT:  # few numbers go to the texts; many, and the texts meet them in a shuffle
+        open_ = F.broadcast(open_)
     sets = stored(ngram_sets(docs.withColumn("_key", F.xxhash64("doc_id")).join(open_, "_key", "left_semi"), 1).where("n > 0").select("node", "n", "grams"), "join-sets")
 
     grams = sets.select("node", "n", F.explode("grams").alias("gram"))
