@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-PIECE_BYTES = 3_000_000
+PIECE_BYTES = 1_500_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -30,6 +30,7 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = PI
             stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        pa.default_memory_pool().release_unused()  # an executor's workers and its JVM share one limit
 
 
 def texts(batch: pa.RecordBatch, text: str = "text") -> pa.LargeStringArray:

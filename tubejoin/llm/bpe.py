@@ -30,7 +30,7 @@ from tubejoin.llm.batches import pieces, texts
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 NO_MERGE = np.int64(1) << 40
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 1_000_000
 
 
 def _byte_characters() -> list[str]:
