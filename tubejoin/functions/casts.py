@@ -3,7 +3,7 @@
 Spark's own casts trim spaces and accept forms such as ``2013`` for a date or
 ``1d`` for a double. The loaders must not, so each conversion first checks the
 text against an exact pattern and only then casts. Everything stays a JVM
-expression, so it runs inside whole-stage code generation.
+expression.
 """
 
 from __future__ import annotations

@@ -366,8 +366,8 @@ def duplicate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote files whose content (distinct line number and 8 fields) equals an
     earlier landed file's; the original is the earliest landed, then least name.
 
-    Each file gets a fingerprint: its distinct line count and two independent
-    64-bit hash sums of its distinct lines (NULL marked apart from any text).
+    Each file gets a fingerprint: its distinct line count and two hash sums,
+    of 64 and 32 bits, of its distinct lines (NULL marked apart from any text).
     Files are grouped by fingerprint with aggregations only, so no file's
     lines are ever gathered in one place.
     """
