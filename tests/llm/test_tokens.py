@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tubejoin.llm import bpe, id_files
@@ -67,13 +68,8 @@ def test_id_files(spark, scratch_dir):
 def test_damaged_blocks_are_noticed(spark, scratch_dir):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     id_files.write_ids(docs, f"{scratch_dir}/ids", bpe.read_definition("word_bpe_49k.json"))
-    files = spark.read.parquet(f"{scratch_dir}/ids").withColumn("blocks", pa_blocks())
+    damaged = F.transform("blocks", lambda b: F.encode(F.lit("made-up!"), "UTF-8"))
+    files = spark.read.parquet(f"{scratch_dir}/ids").withColumn("blocks", damaged)
     files.write.parquet(f"{scratch_dir}/damaged")
     with pytest.raises(Exception, match="checksum"):
         id_files.read_ids(spark, f"{scratch_dir}/damaged").collect()
-
-
-def pa_blocks():
-    from pyspark.sql import functions as F
-
-    return F.transform("blocks", lambda b: F.encode(F.lit("made-up!"), "UTF-8"))
