@@ -24,9 +24,11 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of `links` (a, b): the smallest node that it can reach.
 
-    Each round writes its links to the shared folder, so lineage stays short; rounds grow with the logarithm of the longest path.
+    Links are written to the shared folder first and after each round: a star reads them several times, so their own plan
+    must not be part of it. Rounds grow with the logarithm of the longest path.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = stored(links, "component-links")
     seen = None
     while True:
         links = stored(_star(_star(links, True), False), "component-links")
