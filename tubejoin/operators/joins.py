@@ -7,8 +7,8 @@ Spark limits map-side before the shuffle), so the join itself sees unique
 right keys. Spark then
 chooses the physical join: adaptive execution broadcasts the reduced side when
 its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and
-otherwise plans a sort-merge join. It splits skewed left partitions of that only
-where both sides are shuffled for the join.
+otherwise plans a sort-merge join. Both sides are then shuffled for the join (see
+``keyed``), so that Spark splits the left rows of a hot key between tasks.
 No broadcast is forced, because bills grow with the quotes.
 """
 

@@ -5,6 +5,11 @@ Both helpers keep the first row of each key under a window ordering with
 before the shuffle and a final one after it, so every task forwards at most
 one row per key: a key holding a large share of the rows costs one row per
 task in the shuffle, never a giant sorted group.
+
+The window groups by the key with an empty text added. That makes the same
+groups, but Spark doesn't take the result as partitioned by the key, so a join
+on it shuffles both sides. Only then does adaptive execution split the rows of
+a hot key on the other side.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ def top_one_per_key(df: DataFrame, keys, order, columns, latest: bool) -> DataFr
     keys = [keys] if isinstance(keys, str) else list(keys)
     columns = [c for c in (columns or df.columns) if c not in keys]
     ordering = [F.col(c).desc_nulls_last() if latest else F.col(c).asc_nulls_first() for c in order]
-    w = Window.partitionBy(*keys).orderBy(*ordering)
+    w = Window.partitionBy(*[F.concat(F.col(k).cast("string"), F.lit("")) for k in keys]).orderBy(*ordering)
     return (
         df.withColumn("__pick_rank", F.row_number().over(w))
         .where(F.col("__pick_rank") == 1)

@@ -82,31 +82,20 @@ def _profile_sql(table: str, cols) -> str:
 COLUMN_PROFILE_SQL = " UNION ALL ".join(_profile_sql(t, cols) for t, cols in PROFILED)
 
 
-def approx_column_profile(spark: SparkSession, data_dir: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_column_profile(spark: SparkSession, data_dir: str, lg_entries: int = 14) -> DataFrame:
     """Per table and source column: exact rows and an estimated distinct count.
 
-    The estimate is a HyperLogLog++ sketch per column (relative standard
-    deviation ``rsd``), merged map-side. Columns whose estimate is under
-    ``exact_below`` are then counted exactly, so small counts are never
-    estimates; that second pass only reads those few columns' values.
+    One pass per table feeds a theta sketch of 2**``lg_entries`` entries per column. A sketch that isn't full
+    counts exactly; a full one is about 1% off. Sketches skip empty text, so values get a letter in front.
     """
-    cells = _cells(spark, data_dir)
-    est = cells.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("value", rsd).alias("estimate"),
-    )
-    small = est.where(F.col("estimate") < exact_below).select("table_name", "column_name")
-    exact = (
-        cells.join(F.broadcast(small), ["table_name", "column_name"], "left_semi")
-        .groupBy("table_name", "column_name")
-        .agg(F.countDistinct("value").alias("exact"))
-    )
-    return est.join(exact, ["table_name", "column_name"], "left").select(
-        "table_name",
-        "column_name",
-        "rows",
-        F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("approx_distinct"),
-    )
+    found = None
+    for name, cols in PROFILED:
+        sketches = [F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("v"), F.col(c)), lg_entries)).alias(c) for c in cols]
+        wide = read_table(spark, data_dir, name, cols).agg(F.count(F.lit(1)).alias("rows"), *sketches)
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("rows"), F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias("approx_distinct")) for c in cols])
+        one = wide.select(F.inline(cells)).select(F.lit(name).alias("table_name"), "column_name", "rows", "approx_distinct")
+        found = found.unionByName(one) if found else one
+    return found
 
 
 def approx_cost_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
