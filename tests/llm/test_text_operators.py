@@ -92,11 +92,25 @@ def test_mix_meets_its_targets(docs):
         targets[key] = r.target
         assert 0 <= r.taken <= 3 * r["size"]
     assert abs(sum(targets.values()) - total) < 1e-6 * total
-    assert all(abs(taken[k] - t) <= 0.01 * total for k, t in targets.items())
+    assert all(abs(taken[k] - t) <= 0.5 + 1e-9 * t for k, t in targets.items())
     again = {tuple(r) for r in mixing.taken_words(docs).collect()}
     assert again == {tuple(r) for r in rows}
 
 
+def test_small_sources_get_their_words(spark):
+    rows = [(i, "word " * 400, "large") for i in range(50)] + [(100 + i, "word " * (i % 9 + 1), f"small{i % 40}") for i in range(80)]
+    pieces = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), slots=16).collect()
+    taken, early, targets = collections.Counter(), collections.Counter(), {}
+    for r in pieces:
+        taken[r.source] += r.words
+        early[r.source] += r.words * ((r.place or 0) < 0.5)
+        targets[r.source] = r.target
+    assert len(targets) == 41 and all(t > 0 and abs(taken[s] - t) <= 0.5 + 1e-9 * t for s, t in targets.items())
+    assert abs(early["large"] / taken["large"] - 0.5) <= 1 / 16
+    small = sum(n for s, n in early.items() if s != "large") / sum(n for s, n in taken.items() if s != "large")
+    assert 0.35 < small < 0.65
+
+
 def test_capped_targets(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1), ("c", 100), (None, 5)], "source string, source_size long")
     targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}

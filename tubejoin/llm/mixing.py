@@ -1,13 +1,13 @@
 """Mix sources to target weights by a low-discrepancy schedule.
 
-Training order is a fixed number of slots, each a block of equally many words.
-Slot i owns the golden-ratio point frac(i * phi); laid over the cumulative
-target shares, the points fall on the sources evenly, so any stretch of the
-schedule has nearly the target mix. The r-th slot of a source takes the r-th
-block of that source's words, its documents shuffled and repeated end to end.
-
-The schedule's length is a parameter, so ranking slots costs the same at any
-input size; what grows with the data is spread over documents.
+Every source with a target takes exactly that many words, its documents
+shuffled and repeated end to end. They are cut evenly into the source's slots,
+whose number follows its share of all words and is at least one. A source's
+slots lie evenly over training order, each source moved by its golden-ratio
+point, so any stretch of that order has nearly the target mix.
+
+A slot's place follows from its source and rank alone, so slots are never
+ranked against each other, however many sources there are.
 """
 
 from __future__ import annotations
@@ -47,59 +47,44 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_
     return table.select("source_id", "source", "source_size", target.alias("target"))
 
 
-def schedule(targets: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """The source of each slot: (slot, source_id, rank among the source's slots, block_words).
+def with_slots(targets: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """Add to each source the whole words it takes, `drawn`, and the number of slots they are cut into, `n_slots`.
 
-    `slots` bounds the rows, so one task can order them.
+    About `slots` in all, but no source with words to take has none, and no slot is empty.
     """
-    spark = targets.sparkSession
-    everything = Window.partitionBy(F.lit(0))
-    so_far = everything.orderBy("source_id").rowsBetween(Window.unboundedPreceding, -1)
-    lower = targets.where("target > 0").select(
-        (F.coalesce(F.sum("target").over(so_far), F.lit(0.0)) / F.sum("target").over(everything)).alias("point"),
-        F.col("source_id").cast("int").alias("source_id"),
-        F.lit(None).cast("long").alias("slot"),
-    )
-    point = F.col("id") * F.lit(GOLDEN)
-    points = spark.range(slots).select((point - F.floor(point)).alias("point"), F.lit(None).cast("int").alias("source_id"), F.col("id").alias("slot"))
-    reached = everything.orderBy("point", F.col("slot").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    owned = lower.unionByName(points).withColumn("source_id", F.last("source_id", ignorenulls=True).over(reached))
-    block = targets.agg(F.greatest(F.lit(1), F.ceil(F.sum("target") / slots)).alias("block_words"), F.ceil(F.sum("target")).alias("_all"))
-    owned = owned.where("slot is not null and source_id is not null").join(F.broadcast(block)).where("slot * block_words < _all")
-    rank = F.row_number().over(Window.partitionBy("source_id").orderBy("slot")) - 1
-    return owned.select("slot", "source_id", rank.cast("long").alias("rank"), "block_words")
+    share = F.col("target") / F.sum("target").over(Window.partitionBy(F.lit(0)))
+    table = targets.withColumn("drawn", F.round("target").cast("long"))
+    return table.withColumn("n_slots", F.greatest(F.lit(1), F.least("drawn", F.round(share * slots).cast("long"))))
 
 
 def mix_documents(docs: DataFrame, slots: int = SLOTS, weights: tuple[float, ...] = WEIGHTS, most_passes: int = MOST_PASSES) -> DataFrame:
-    """The mix, in pieces of documents: (row, doc_id, source, size, source_size, target, slot, first_word, words).
+    """The mix, in pieces of documents: (row, doc_id, source, size, source_size, target, place, first_word, words).
 
     `row` numbers the rows of `docs`, so that repeated ids stay apart. A piece is `words` words of a document
-    from `first_word` on, at its place `slot` in training order. A document that the mix leaves out, as any without
-    words, has one piece of 0 words and null slot. No document comes more than `most_passes` times. Null texts
+    from `first_word` on; training order is by `place`, from 0 to 1. A document that the mix leaves out, as any without
+    words, has one piece of 0 words and null place. No document comes more than `most_passes` times. Null texts
     have no words; null is a source like others. Other columns of `docs` are ignored. Reruns give the same mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", size.alias("size"), F.crc32("text").alias("_crc")), "mix-sizes")
-    sources = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_passes), "mix-targets")
-    plan = stored(schedule(sources, slots), "mix-schedule")
-    share = plan.groupBy("source_id").agg(F.count(F.lit(1)).alias("_n"), F.max("block_words").alias("_block"))
-    sources = sources.join(share, "source_id", "left").withColumnRenamed("source", "_source")
+    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_passes)
+    sources = stored(with_slots(targets, slots), "mix-targets").withColumnRenamed("source", "_source")
     known = sized.join(sources, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     placed = running_total(known, "source_id", F.xxhash64("doc_id", "_crc"), ["doc_id", "_crc", "size"], "size", "_start")
 
-    drawn = F.least(F.coalesce(F.col("_n") * F.col("_block"), F.lit(0)), F.col("source_size") * most_passes)
-    passes = placed.withColumn("_drawn", drawn).withColumn("_pass", F.explode(F.sequence(F.lit(0), F.lit(most_passes - 1))))
+    passes = placed.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.lit(most_passes - 1))))
     passes = passes.withColumn("_from", F.col("_start") + F.col("_pass") * F.col("source_size"))
-    passes = passes.withColumn("_to", F.least(F.col("_from") + F.col("size"), F.col("_drawn")))
+    passes = passes.withColumn("_to", F.least(F.col("_from") + F.col("size"), F.col("drawn")))
     passes = passes.where("_pass = 0 or _to > _from")
-    blocks = F.when(F.col("_to") > F.col("_from"), F.sequence(F.expr("_from div _block"), F.expr("(_to - 1) div _block")))
-    pieces = passes.withColumn("_rank", F.explode_outer(blocks))
-    first = F.greatest(F.col("_from"), F.col("_rank") * F.col("_block"))
+    # The slot of rank r has the words from r * drawn div n_slots on.
+    ranks = F.when(F.col("_to") > F.col("_from"), F.sequence(F.expr("((_from + 1) * n_slots - 1) div drawn"), F.expr("(_to * n_slots - 1) div drawn")))
+    pieces = passes.withColumn("_rank", F.explode_outer(ranks))
+    first = F.greatest(F.col("_from"), F.expr("_rank * drawn div n_slots"))
     pieces = pieces.withColumn("first_word", first - F.col("_from"))
-    pieces = pieces.withColumn("words", F.when(F.col("_rank").isNull(), 0).otherwise(F.least(F.col("_to"), (F.col("_rank") + 1) * F.col("_block")) - first))
-    slot = plan.select("slot", F.col("source_id").alias("_s"), F.col("rank").alias("_r"))
-    pieces = pieces.join(F.broadcast(slot), (F.col("source_id") == F.col("_s")) & (F.col("_rank") == F.col("_r")), "left")
-    return pieces.select("row", "doc_id", "source", "size", "source_size", "target", "slot", "first_word", "words")
+    pieces = pieces.withColumn("words", F.when(F.col("_rank").isNull(), 0).otherwise(F.least(F.col("_to"), F.expr("(_rank + 1) * drawn div n_slots")) - first))
+    point = (F.col("source_id") + 1) * F.lit(GOLDEN)
+    pieces = pieces.withColumn("place", (F.col("_rank") + point - F.floor(point)) / F.col("n_slots"))
+    return pieces.select("row", "doc_id", "source", "size", "source_size", "target", "place", "first_word", "words")
 
 
 def taken_words(docs: DataFrame) -> DataFrame:
