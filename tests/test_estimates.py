@@ -7,7 +7,8 @@ import pandas as pd
 
 from tubejoin.functions.casts import to_double_strict
 from tubejoin.plans.quality import approx_column_profile, approx_cost_quantiles, column_profile
-from tubejoin.plans.similarity import quote_cost_model
+from tubejoin.plans.quote_reports import bills_without_quotes
+from tubejoin.plans.similarity import BRACKET_QUANTITIES, fit_cost_model, quote_cost_model
 from tubejoin.sources.tables import read_quotes
 
 
@@ -53,3 +54,17 @@ def test_cost_model_beats_a_constant_on_held_out_assemblies(spark, odd):
     baseline_err = float(np.sqrt(np.mean((y - y.mean()) ** 2)))
     assert model_err < baseline_err
     assert pd.notna(pred["predicted_cost"]).all()
+
+
+def test_every_assembly_without_quotes_gets_costs(spark, odd):
+    unquoted = {r.tube_assembly_id for r in bills_without_quotes(spark, odd).collect()} - {None}
+    found = quote_cost_model(spark, odd).where("cost IS NULL").collect()
+    assert unquoted and {(r.tube_assembly_id, r.quantity) for r in found} == {(a, n) for a in unquoted for n in BRACKET_QUANTITIES}
+    assert len(found) == len(unquoted) * len(BRACKET_QUANTITIES) and all(0 < r.predicted_cost < math.inf for r in found)
+
+
+def test_each_component_has_its_own_effect(spark):
+    numbers = "0D log_quantity, 0D log_usage, 0D log_min_order, 0D bracket, 1D slots_used, 0D log_weight"
+    quotes = spark.range(360_000).selectExpr("array(concat('C-', id % 600)) components", "CAST(id % 600 % 7 AS DOUBLE) label", *numbers.split(", "))
+    error = fit_cost_model(quotes).transform(quotes).selectExpr("sqrt(avg(pow(label - prediction, 2))) e").first().e
+    assert error < 1  # the labels' own deviation is 2

@@ -12,6 +12,9 @@ then computed exactly.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ from tubejoin.functions.casts import to_double_strict, to_long_strict
 from tubejoin.operators.slots import used_component_set, used_slot_count
 from tubejoin.plans.bill_reports import ASSEMBLY_COMPONENT_SETS_SQL, assembly_weight
 from tubejoin.plans.denormalise import current_bills
+from tubejoin.plans.quote_reports import bills_without_quotes
+from tubejoin.session import fresh_dir
 from tubejoin.sources.tables import read_bills, read_quotes
 
 
@@ -81,27 +86,20 @@ SELECT * FROM (
 
 # ---- cost model -------------------------------------------------------------------------
 
-MODEL_FEATURES = 256
+BRACKET_QUANTITIES = (1, 2, 5, 10, 25, 50, 100, 250)
+NUMERIC_FEATURES = ("log_quantity", "log_usage", "log_min_order", "bracket", "slots_used", "log_weight")
+# A component's effect is shrunk as if this many more quotes had shown none.
+QUOTES_OF_NO_EFFECT = 300.0
 
 
-def quote_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per priced quote: its log unit cost and features of the quote
-    (quantity, usage, bracket flag, minimum order) and of its assembly's
-    current bill (used slots, total known weight, the component ids)."""
-    q = read_quotes(spark, data_dir, lineage=False).select(
-        "tube_assembly_id",
-        "supplier",
-        to_long_strict("quantity").alias("quantity"),
-        to_long_strict("annual_usage").alias("annual_usage"),
-        to_long_strict("min_order_quantity").alias("min_order_quantity"),
-        F.lower("bracket_pricing").isin("yes", "y", "true", "t", "1").cast("double").alias("bracket"),
-        to_double_strict("cost").alias("cost"),
-    ).where((F.col("cost") > 0) & (F.col("quantity") > 0))
+def with_bill_features(spark: SparkSession, data_dir: str, prices: DataFrame) -> DataFrame:
+    """Features of each price (quantity, usage, bracket flag, minimum order) and
+    of its assembly's current bill (used slots, total known weight, the component ids)."""
     bill = current_bills(read_bills(spark, data_dir)).select(
         "tube_assembly_id", used_component_set().alias("components"), used_slot_count().alias("slots_used")
     )
     weight = assembly_weight(spark, data_dir).select("tube_assembly_id", "weight_kg")
-    j = q.join(bill, "tube_assembly_id", "left").join(weight, "tube_assembly_id", "left")
+    j = prices.join(bill, "tube_assembly_id", "left").join(weight, "tube_assembly_id", "left")
     return j.select(
         "tube_assembly_id",
         "supplier",
@@ -118,6 +116,36 @@ def quote_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quote_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per priced quote: its log unit cost and its features."""
+    q = read_quotes(spark, data_dir, lineage=False).select(
+        "tube_assembly_id",
+        "supplier",
+        to_long_strict("quantity").alias("quantity"),
+        to_long_strict("annual_usage").alias("annual_usage"),
+        to_long_strict("min_order_quantity").alias("min_order_quantity"),
+        F.lower("bracket_pricing").isin("yes", "y", "true", "t", "1").cast("double").alias("bracket"),
+        to_double_strict("cost").alias("cost"),
+    ).where((F.col("cost") > 0) & (F.col("quantity") > 0))
+    return with_bill_features(spark, data_dir, q)
+
+
+def unquoted_features(spark: SparkSession, data_dir: str, usual_log_usage: float) -> DataFrame:
+    """One row per billed assembly without any quote and bracket quantity, as if
+    asked for with bracket prices; its usage isn't known, so it gets the usual one."""
+    unquoted = bills_without_quotes(spark, data_dir).where("tube_assembly_id IS NOT NULL")
+    prices = unquoted.select(
+        "tube_assembly_id",
+        F.lit(None).cast("string").alias("supplier"),
+        F.explode(F.array(*[F.lit(n).cast("long") for n in BRACKET_QUANTITIES])).alias("quantity"),
+        F.lit(None).cast("long").alias("annual_usage"),
+        F.lit(0).cast("long").alias("min_order_quantity"),
+        F.lit(1.0).alias("bracket"),
+        F.lit(None).cast("double").alias("cost"),
+    )
+    return with_bill_features(spark, data_dir, prices).withColumn("log_usage", F.lit(usual_log_usage))
+
+
 def held_out(df: DataFrame, fraction: float = 0.2) -> tuple:
     """Split by assembly, so held-out rows belong to assemblies never seen in training."""
     bucket = F.abs(F.xxhash64("tube_assembly_id")) % 1000
@@ -125,29 +153,32 @@ def held_out(df: DataFrame, fraction: float = 0.2) -> tuple:
     return df.where(~test), df.where(test)
 
 
+def fit_cost_model(quotes: DataFrame) -> PipelineModel:
+    """A regularised linear model of the log unit cost with one feature for each component of ``quotes``."""
+    rows = quotes.count()
+    components = quotes.select(F.explode("components")).distinct().count()
+    inputs, stages = list(NUMERIC_FEATURES), []
+    if components:
+        stages.append(CountVectorizer(inputCol="components", outputCol="component_vec", vocabSize=components))
+        inputs.append("component_vec")
+    stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
+    shrink = QUOTES_OF_NO_EFFECT / max(rows, 1)
+    stages.append(LinearRegression(featuresCol="features", labelCol="label", regParam=shrink, standardization=False, solver="l-bfgs"))
+    return Pipeline(stages=stages).fit(quotes)
+
+
 def quote_cost_model(spark: SparkSession, data_dir: str, fraction: float = 0.2) -> DataFrame:
-    """Learn log unit cost from quote and bill features (a regularised linear
-    model with hashed component ids) on 80% of the assemblies and predict the
-    held-out 20%: one row per held-out quote with the predicted cost."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import HashingTF, VectorAssembler
-    from pyspark.ml.regression import LinearRegression
-
-    data = quote_features(spark, data_dir)
-    train, test = held_out(data, fraction)
-    numeric = ["log_quantity", "log_usage", "log_min_order", "bracket", "slots_used", "log_weight"]
-    pipeline = Pipeline(
-        stages=[
-            HashingTF(inputCol="components", outputCol="component_vec", numFeatures=MODEL_FEATURES),
-            VectorAssembler(inputCols=numeric + ["component_vec"], outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0, maxIter=50),
-        ]
-    )
-    model = pipeline.fit(train)
-    return model.transform(test).select(
-        "tube_assembly_id",
-        "supplier",
-        "quantity",
-        "cost",
-        F.exp("prediction").alias("predicted_cost"),
-    )
+    """Predicted unit costs of all billed assemblies without quotes, one row per
+    assembly and bracket quantity, learnt from all quotes.
+
+    These rows have no ``cost``. Those with one show what error to expect: they are
+    the quotes of a ``fraction`` of the quoted assemblies, predicted from the others alone.
+    """
+    path = fresh_dir(spark, "cost-model-quotes")
+    quote_features(spark, data_dir).write.parquet(path)
+    quotes = spark.read.parquet(path)
+    train, test = held_out(quotes, fraction)
+    unquoted = unquoted_features(spark, data_dir, quotes.agg(F.avg("log_usage")).first()[0])
+    found = [fit_cost_model(known).transform(asked) for known, asked in ((quotes, unquoted), (train, test))]
+    columns = ["tube_assembly_id", "supplier", "quantity", "cost", F.exp("prediction").alias("predicted_cost")]
+    return found[0].select(*columns).unionByName(found[1].select(*columns))
