@@ -196,6 +196,31 @@ def test_licences(spark):
     assert {r.doc_id: r.licences for r in licences.scan_licences(table).collect()} == {1: ["MIT"], 2: ["MIT"], 3: [], 4: [], 5: []}
 
 
+def test_licences_in_comments_and_with_names(spark):
+    mit = [licences.SENTENCES[i][0] for i in ("mit-name", "mit-grant", "mit-condition", "as-is")]
+    bsd = [licences.SENTENCES[i][0] for i in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
+    gnu = "This {} is free software; you can redistribute it and/or\n# modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; {}."
+    later = "either version {} of the License, or (at your option) any later version"
+    cases = {
+        "# Copyright 2020 The Foo Authors\n#\n# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except in compliance with the License.": "Apache-2.0",
+        "/*\n * " + "\n *\n * ".join(mit).replace(" to ", "\n * to ") + "\n */": "MIT",
+        "\n".join(f" * {x}" for x in bsd).replace("...", "Google Inc."): "BSD-3-Clause",
+        "\n".join(bsd[:3]): "BSD-2-Clause",
+        gnu.format("program", "General", later.format(2)): "GPL-2.0-or-later",
+        gnu.format("program", "General", "version 2"): "GPL-2.0-only",
+        gnu.format("library", "Lesser General", later.format(2.1)): "LGPL-2.1-or-later",
+        gnu.format("program", "Affero General", later.format(3)): "AGPL-3.0-or-later",
+        "Licensed under the GNU General Public License v3.0 or later": "GPL-3.0-or-later",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
+        "This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0.": "MPL-2.0",
+        "To the extent possible under law, Jo Doe has waived all copyright and related or neighboring rights to this work.": "CC0-1.0",
+        "This text is licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+    }
+    table = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licences.scan_licences(table).collect()}
+    assert found == {i: [name] for i, name in enumerate(cases.values())}
+
+
 def test_filters_keep_all_columns(docs):
     for kept in (quality.good_documents(docs), jaccard_join.one_of_each_group(docs), mixing.draw_documents(docs)):
         assert kept.columns == docs.columns and 0 < kept.count() < 2 * docs.count()

@@ -1,17 +1,22 @@
 """Licence scans by sentence rules.
 
-A text is cut into sentences, and each normalised sentence that is known gives
-an identifier. Rules are ordered sequences of identifiers; a rule is met where
+Known sentences are looked for in the text's words alone, so neither comment
+marks nor line breaks hide them, and each gives an identifier. Rules are ordered sequences of identifiers; a rule is met where
 its identifiers follow one another among those of the text. All of it is one
 projection of built-in functions: no shuffle, and nothing is held beyond a row.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Sentences of public licence texts and notices, by identifier. Case, punctuation and spacing don't matter.
+# Most words of a name that a sentence leaves open.
+NAME_WORDS = 15
+
+# Sentences of public licence texts and notices, by identifier. Case, punctuation and spacing don't matter; "..." stands for a name.
 SENTENCES = {
     "mit-name": ["The MIT License", "MIT License", "The MIT License (MIT)"],
     "mit-notice": ["Released under the MIT License.", "Licensed under the MIT License."],
@@ -24,11 +29,13 @@ SENTENCES = {
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."],
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."],
-    "bsd-names": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."],
+    "bsd-names": ["Neither the name of ... nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."],
     "apache-notice": ["Licensed under the Apache License, Version 2.0.", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
-    "gpl3-notice": ["This work is licensed under the GNU General Public License, version 3."],
-    "gpl-grant": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "gpl-warranty": ["This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."],
+    "mpl-2": ["subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License, version 2.0.", "Licensed under the Mozilla Public License 2.0."],
+    "cc0": ["To the extent possible under law, ... waived all copyright and related or neighboring rights", "Licensed under CC0 1.0.", "Released under CC0 1.0.", "CC0 1.0 Universal"],
+    "cc-by-sa-4": ["Licensed under CC BY-SA 4.0.", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "cc-by-sa-3": ["Licensed under CC BY-SA 3.0.", "Licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."],
     "cc-by-nc-4": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "cc-by-4": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "reserved": ["All rights reserved."],
@@ -43,37 +50,44 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-notice"]),
-    ("GPL-3.0-or-later", ["gpl-grant", "gpl-warranty"]),
-    ("GPL-3.0-or-later", ["gpl-grant"]),
-    ("GPL-3.0-only", ["gpl3-notice"]),
+    ("MPL-2.0", ["mpl-2"]),
+    ("CC0-1.0", ["cc0"]),
+    ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
+    ("CC-BY-SA-3.0", ["cc-by-sa-3"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
     ("CC-BY-4.0", ["cc-by-4"]),
     ("all-rights-reserved", ["reserved"]),
 ]
 
 
-def _normalised(sentence: Column) -> Column:
-    """Lower case, with one space for each run of characters other than letters and digits, and none at either end."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+# GNU licences differ in name and version only.
+for _short, _name, _version in [("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Lesser General", "2.1"), ("LGPL", "Lesser General", "3"), ("AGPL", "Affero General", "3")]:
+    _id, _full = f"{_short.lower()}{_version}", _version if "." in _version else f"{_version}.0"
+    _terms, _by = f"under the terms of the GNU {_name} Public License", "as published by the Free Software Foundation"
+    _notices = [f"Licensed under the GNU {_name} Public License {v}" for n in {_version, _full} for v in (f"version {n}", f"v{n}")]
+    _later = ["or later", "or any later version", "or (at your option) any later version"]
+    SENTENCES[f"{_id}-grant"] = [f"{_terms} {_by}, either version {_version} of the License, {_later[2]}"] + [f"{x} {y}" for x in _notices for y in _later]
+    SENTENCES[f"{_id}-notice"] = [f"{_terms} {_by}, version {_version}", f"{_terms} version {_version} {_by}", *_notices]
+    RULES += [(f"{_short}-{_full}-or-later", [f"{_id}-grant"]), (f"{_short}-{_full}-only", [f"{_id}-notice"])]
 
 
-def sentence_ids(text: Column) -> Column:
-    """Identifiers of the known sentences of a text, in order.
+def _pattern(sentence: str) -> str:
+    """What finds a sentence among normalised words."""
+    parts = [re.sub(r"[^a-z0-9]+", " ", part.lower()).strip() for part in sentence.split("...")]
+    return f"(?: [^ ]+){{1,{NAME_WORDS}}}? ".join(parts)
 
-    Sentences end at a stop or colon before white space, or at a blank line, so they may run over lines. A line of its own
-    is a sentence too, whatever the line before it ends in.
-    """
-    pairs = [(F.lit(s), F.lit(i)) for i, sentences in SENTENCES.items() for s in sentences]
-    known = F.map_from_arrays(F.array(*[_normalised(s) for s, _ in pairs]), F.array(*[i for _, i in pairs]))
-    longest = max(len(s) for sentences in SENTENCES.values() for s in sentences)
-    blocks = F.split(text, r"(?<=[.:!?])\s+|\n\s*\n\s*")
 
-    def read(block: Column) -> Column:
-        whole = F.when(F.length(block) <= 2 * longest, F.try_element_at(known, _normalised(block)))
-        lines = F.transform(F.split(block, "\n"), lambda x: F.when(F.length(x) <= 2 * longest, F.try_element_at(known, _normalised(x))))
-        return F.when(whole.isNotNull(), F.array(whole)).when(F.contains(block, F.lit("\n")), lines).otherwise(F.array(F.lit(None).cast("string")))
+def _normalised(text: Column) -> Column:
+    """Lower case, with one space for each run of characters other than letters and digits, and none at either end."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+
 
-    return F.array_compact(F.flatten(F.transform(blocks, read)))
+def sentence_ids(text: Column) -> Column:
+    """Identifiers of the known sentences of a text, in order. Where several start alike, the longest counts."""
+    patterns = {i: sorted(map(_pattern, sentences), key=len, reverse=True) for i, sentences in SENTENCES.items()}
+    every = "|".join(sorted((p for own in patterns.values() for p in own), key=len, reverse=True))
+    found = F.regexp_extract_all(_normalised(text), F.lit(f"(?<![^ ])(?:{every})(?= |$)"), F.lit(0))
+    return F.transform(found, lambda x: F.coalesce(*[F.when(x.rlike(f"^(?:{'|'.join(own)})$"), F.lit(i)) for i, own in patterns.items()]))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
