@@ -69,6 +69,14 @@ def test_repetition_equals_brute_force(docs, texts):
     assert quality.rule_figures(docs.limit(0)).count() == 0
 
 
+def test_long_texts_may_repeat_a_passage(spark):
+    words = [f"w{i}" for i in range(5000)]
+    rows = [(1, " ".join(words + words[:101])), (2, " ".join(words[:800] + ["again"] * 200))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.kept for r in quality.rule_figures(table).collect()} == {1: True, 2: False}
+    assert [r.doc_id for r in quality.good_documents(table).collect()] == [1]
+
+
 def test_longest_repeats():
     draw = random.Random(2)
     for _ in range(30):

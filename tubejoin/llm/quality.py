@@ -4,8 +4,8 @@ The suffixes of a text's word sequence are sorted by prefix doubling. The
 common prefix of neighbours in the suffix array is the longest run of words at
 that place which the text holds elsewhere too; runs that the run before them
 doesn't cover are the maximal repeats. The union of their spans gives the
-covered fraction. A text is kept if neither that nor its longest repeat is too
-large.
+covered fraction. A text is kept if neither that nor its longest repeat, as a
+share of its words, is too large.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tubejoin.llm.batches import pieces, texts, word_codes
@@ -22,8 +22,8 @@ from tubejoin.llm.batches import pieces, texts, word_codes
 WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
-MOST_COVERED = 0.3
-MOST_LONGEST = 100
+# Two separate copies of more than this fail the limit above already; this one finds a phrase said over and over.
+MOST_LONGEST_PERCENT = 15
 SYMBOLS = "#*$%&|<>"
 
 
@@ -114,11 +114,17 @@ def _removed(text, characters: str):
     return F.length(text) - F.length(F.translate(text, characters, ""))
 
 
+def _verdicts() -> tuple[Column, Column]:
+    """base_failed and kept, from the columns of `repetition`."""
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
+    return failed, ~failed & (100 * F.col("longest_repeat") <= MOST_LONGEST_PERCENT * F.col("n_words"))
+
+
 def rule_figures(docs: DataFrame) -> DataFrame:
     """All figures of the quality rules and the verdict for each row of `docs` (doc_id, text).
 
-    base_failed: too few words, or too many of them in repeated windows. kept: not failed, and by the suffix array
-    at most MOST_COVERED of the words covered by repeats and none longer than MOST_LONGEST words.
+    base_failed: too few words, or too many of them in repeated windows. kept: not failed, and no repeat
+    is longer than MOST_LONGEST_PERCENT of the words.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.transform(F.filter(F.split(text, "\n", -1), lambda x: F.length(F.translate(x, " \t\x0b\f\r", "")) > 0), lambda x: x)
@@ -129,9 +135,8 @@ def rule_figures(docs: DataFrame) -> DataFrame:
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
     )
     found = repetition(docs.select(counts.alias("row"), "text"))
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
+    failed, kept = _verdicts()
     covered = F.when(F.col("n_words") > 0, F.col("n_repeat_words") / F.col("n_words")).otherwise(0.0)
-    kept = ~failed & (covered <= MOST_COVERED) & (F.col("longest_repeat") <= MOST_LONGEST)
     return found.select(
         "row.doc_id", "n_words", "row.word_chars", "row.n_symbols", "row.n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), kept.alias("kept"), covered.alias("covered"), "longest_repeat", "n_maximal_repeats",
@@ -141,9 +146,7 @@ def rule_figures(docs: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that pass the quality rules, with all their columns; texts travel to Python once."""
     found = repetition(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text"))
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    covered = F.col("n_repeat_words") <= MOST_COVERED * F.col("n_words")
-    return found.where(~failed & covered & (F.col("longest_repeat") <= MOST_LONGEST)).select("row.*")
+    return found.where(_verdicts()[1]).select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
