@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("price_quote", "bill_of_materials", "comp_boss", "feed_lines", "bill_batches")
+TABLES = ("price_quote", "bill_of_materials", "comp_boss", "feed_lines", "bill_batches", "delivery_lines")
 
 
 def _norm(v):

@@ -302,3 +302,8 @@ FROM (SELECT feed, {_SQL_BAD} AS bad FROM (SELECT feed, {_SQL_CSV} AS c FROM fee
       WHERE line_no > 1 AND {_SQL_LINE} <> ''))
 GROUP BY feed
 """
+
+
+def csv_lines_sql(table: str) -> str:
+    """Data lines of a table of raw lines in reference SQL, with their CSV fields ``c`` and whether their loader refuses them."""
+    return f"SELECT *, {_SQL_BAD} AS bad FROM (SELECT *, {_SQL_CSV} AS c FROM {table} WHERE line_no > 1 AND {_SQL_LINE} <> '')"
