@@ -31,3 +31,11 @@ def read_version(spark: SparkSession, folder: str, schema: T.StructType, before:
     if not found:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{folder}/v={found[-1]:012d}")
+
+
+def read_parts(spark: SparkSession, folder: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """All complete versions with a number under `before` together, for folders where each one only adds rows."""
+    found = [f"{folder}/v={v:012d}" for v in complete_versions(spark, folder) if before is None or v < before]
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*found).select(*schema.names)
