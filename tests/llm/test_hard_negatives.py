@@ -19,9 +19,9 @@ def brute_force(rows, anchors, positives=5, negatives=3):
     return out
 
 
-@pytest.mark.parametrize("shard", [60, 4096])
+@pytest.mark.parametrize("shard", [400, 1 << 20])
 def test_negatives_equal_brute_force(spark, monkeypatch, shard):
-    monkeypatch.setattr(hard_negatives, "SHARD_ROWS", shard)
+    monkeypatch.setattr(hard_negatives, "SHARD_NUMBERS", shard)
     monkeypatch.setattr(hard_negatives, "WAVE", 8)
     monkeypatch.setattr(hard_negatives, "BLOCK_ANCHORS", 20)
     draw = np.random.default_rng(3)

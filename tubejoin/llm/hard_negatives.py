@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 
 from tubejoin.llm.storage import stored
 
-SHARD_ROWS = 4096
+SHARD_NUMBERS = 1 << 20  # in the vectors of a shard
 BLOCK_ANCHORS = 512
 WORDS = 16
 MOST_SAMPLED = 10_000
 ROUNDS = 8
-WAVE = 256  # rows that a visit scores at once, where cells are small
+WAVE = 256  # rows that a visit scores at first; twice as many each time
 
 
 def _halves(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +70,14 @@ class MultiIndex:
             self.radii.append(radius)
         cells = near[0] * len(codebooks[1]) + near[1]
         self.order = np.argsort(cells, kind="stable")
-        self.starts = np.searchsorted(cells[self.order], np.arange(len(codebooks[0]) * len(codebooks[1]) + 1))
+        self.starts = np.searchsorted(cells[self.order], np.arange(len(codebooks[0]) * len(codebooks[1]) + 1)).tolist()
+        self.largest = np.abs(vectors).max(initial=0)
+
+    def scores(self, anchor: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Integer inner products; doubles hold them while they stay below 2^53."""
+        if np.abs(anchor).max(initial=0) * self.largest * len(anchor) < 2**53:
+            return self.vectors[rows] @ anchor
+        return self.vectors[rows].astype(np.int64) @ anchor.astype(np.int64)
 
     def visits(self, anchor: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
         """The rows of the next cells, and before them the most that any of these or later ones can score."""
@@ -80,39 +87,33 @@ class MultiIndex:
             bound = np.where(np.isfinite(radius), (half @ book.T)[0] + reach, -np.inf)
             words.append(np.argsort(-bound)[: np.isfinite(radius).sum()])
             bounds.append(bound[words[-1]])
+        bounds, words = [b.tolist() for b in bounds], [w.tolist() for w in words]
+        starts, n_second, wave = self.starts, len(self.books[1]), WAVE
         heap, found, held, most = [(-bounds[0][0] - bounds[1][0], 0, 0)], [], 0, None
         while heap:
             bound, i, j = heapq.heappop(heap)
             most = -bound if most is None else most
-            cell = words[0][i] * len(self.books[1]) + words[1][j]
-            if self.starts[cell] < self.starts[cell + 1]:
-                found.append(self.order[self.starts[cell] : self.starts[cell + 1]])
+            cell = words[0][i] * n_second + words[1][j]
+            if starts[cell] < starts[cell + 1]:
+                found.append(self.order[starts[cell] : starts[cell + 1]])
                 held += len(found[-1])
             if j + 1 < len(words[1]):
                 heapq.heappush(heap, (-bounds[0][i] - bounds[1][j + 1], i, j + 1))
             if j == 0 and i + 1 < len(words[0]):
                 heapq.heappush(heap, (-bounds[0][i + 1] - bounds[1][0], i + 1, 0))
-            if held >= WAVE:
+            if held >= wave:
                 yield most, np.concatenate(found)
-                found, held, most = [], 0, None
+                found, held, most, wave = [], 0, None, 2 * wave
         if found:
             yield most, np.concatenate(found)
 
 
-def _scores(anchor: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Integer inner products; doubles hold them while they stay below 2^53."""
-    if np.abs(anchor).max(initial=0) * np.abs(vectors).max(initial=0) * len(anchor) < 2**53:
-        return (vectors @ anchor).astype(np.int64)
-    return vectors.astype(np.int64) @ anchor.astype(np.int64)
-
-
 def search_windows(index: MultiIndex, anchor: np.ndarray, usable: np.ndarray, ids: np.ndarray, windows: list[tuple[float, float]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each window of scores (least, most), the first k usable rows inside it and their scores.
 
     Higher scores come first, ties by smaller id. A window is certified once k rows in it score above all that is left.
     """
-    none = np.zeros(0, np.int64)
-    found = [(none, none)] * len(windows)
+    found = [(np.zeros(0, np.int64), np.zeros(0))] * len(windows)
     open_ = set(range(len(windows)))
     for bound, rows in index.visits(anchor):
         bound += 1 + abs(bound) * 1e-9  # room for rounding
@@ -120,10 +121,14 @@ def search_windows(index: MultiIndex, anchor: np.ndarray, usable: np.ndarray, id
         if not open_:
             break
         rows = rows[usable[rows]]
-        scores = _scores(anchor, index.vectors[rows])
+        scores = index.scores(anchor, rows)
         for w in open_:
-            inside = (scores >= windows[w][0]) & (scores <= windows[w][1])
-            if inside.any():
+            # Once there are k rows, only those that score as high as the last of them count.
+            least = max(windows[w][0], found[w][1][-1]) if len(found[w][0]) == k else windows[w][0]
+            inside = np.flatnonzero((scores >= least) & (scores <= windows[w][1]))
+            if len(inside) > k:  # those below the k-th best can go before ties are looked at
+                inside = inside[scores[inside] >= np.partition(scores[inside], -k)[-k]]
+            if len(inside):
                 both, own = np.concatenate((found[w][0], rows[inside])), np.concatenate((found[w][1], scores[inside]))
                 first = np.lexsort((ids[both], -own))[:k]
                 found[w] = both[first], own[first]
@@ -166,7 +171,7 @@ def _search(pairs: DataFrame, codebooks: list[np.ndarray], width: int, alike: bo
             sizes = [len(x[2]) for x in found]
             if found:
                 heads = [pa.array([x[i] for x in found], pa.int64()).take(pa.array(np.repeat(np.arange(len(found)), sizes))) for i in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*heads, pa.array(np.concatenate([x[2] for x in found])), pa.array(np.concatenate([x[3] for x in found]))], names)
+                yield pa.RecordBatch.from_arrays([*heads, pa.array(np.concatenate([x[2] for x in found])), pa.array(np.concatenate([x[3] for x in found]).astype(np.int64))], names)
 
     found = pairs.mapInArrow(run, "anchor long, positive_score long, vec_id long, score long")
     order = F.row_number().over(Window.partitionBy("anchor", "positive_score").orderBy(F.desc("score"), "vec_id"))
@@ -194,7 +199,7 @@ def mine_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
     sample = kinds.orderBy(F.xxhash64("kind"), "kind").limit(MOST_SAMPLED).select("vector").toArrow()
     codebooks = learn_codebooks(_matrix(sample.column(0).combine_chunks(), width))
 
-    n_shards = -(-n // SHARD_ROWS)
+    n_shards = -(-n * width // SHARD_NUMBERS) or 1
     at = F.pmod(F.xxhash64("kind"), F.lit(n_shards)).alias("_at")
     shards = stored(kinds.groupBy(at).agg(F.collect_list(F.struct("label", "members", "vector")).alias("shard")), "negatives-shards")
     heads = asked.select("kind", "label", "vector").distinct()
