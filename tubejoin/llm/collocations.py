@@ -32,8 +32,8 @@ MOST_RANKED = 2000
 SCALE = 1_000_000
 STOP = "."  # stands for the end of a piece; no word holds it
 PIECE_END = r"[.,;:!?\x0A-\x0D]"
-CHUNK_BYTES = 8_000_000
-RANGE_ENTRIES = 2_000_000
+CHUNK_BYTES = 4_000_000
+RANGE_ENTRIES = 1_000_000
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
@@ -63,19 +63,21 @@ def _filters(chunks: DataFrame) -> DataFrame:
             for i in range(batch.num_rows):
                 lang, codes, n_words, numbers, ranges = (column[i] for column in batch.columns)
                 numbers, ranges = numbers.values, ranges.as_py()
-                table = np.zeros(n_words.as_py(), np.int64)
-                table[numbers.field("at").to_numpy()] = numbers.field("number").to_numpy()
-                if table.max(initial=0) >= 2**quotient_filter.BITS:
+                if pc.max(numbers.field("number")).as_py() >= 2**quotient_filter.BITS:
                     raise OverflowError("more frequent words than word numbers")
-                words = np.concatenate((table[np.frombuffer(codes.as_buffer(), np.int32)], [0, 0]))
-                pairs = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
-                triples = pairs[words[pairs + 2] > 0]
-                starts, third = np.concatenate((pairs, triples)), np.concatenate((np.zeros(len(pairs), np.int64), words[triples + 2]))
-                quotient, remainder, count = quotient_filter.counted(*quotient_filter.split_keys(words[starts], words[starts + 1], third))
+                table = np.zeros(n_words.as_py(), np.uint32)
+                table[numbers.field("at").to_numpy()] = numbers.field("number").to_numpy()
+                words = np.append(table[np.frombuffer(codes.as_buffer(), np.int32)], np.zeros(2, np.uint32))
+                first, second, third = words[:-2], words[1:-1], words[2:]
+                pairs = (first > 0) & (second > 0)
+                triples = pairs & (third > 0)
+                grams = [np.append(x[pairs], x[triples]) for x in (first, second)] + [np.append(np.zeros(pairs.sum(), np.uint32), third[triples])]
+                quotient, remainder, count = quotient_filter.counted(*quotient_filter.split_keys(*grams))
                 place = (quotient.astype(np.uint64) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
                 first = np.flatnonzero(np.diff(place, prepend=-1))
                 parts = [quotient_filter.to_bytes(quotient[a:b], remainder[a:b], count[a:b]) for a, b in zip(first, [*first[1:], len(place)])]
                 yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(first)), pa.array(place[first]), pa.array(parts, pa.binary())], ["lang", "range", "filter"])
+            pa.default_memory_pool().release_unused()
 
     return chunks.select("lang", "codes", "n_words", "numbers", "ranges").mapInArrow(run, "lang string, range long, filter binary")
 
