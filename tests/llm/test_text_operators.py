@@ -44,7 +44,8 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_near_duplicates_equal_brute_force(docs, texts):
+def groups_by_brute_force(texts):
+    """Size of each text's n-gram set, and the first text that links lead to."""
     lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     words = [WORD.findall((t or "").translate(lower)) for t in texts]
     sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for w in words]
@@ -54,8 +55,34 @@ def test_near_duplicates_equal_brute_force(docs, texts):
             if a and 100 * len(a & b) >= 80 * len(a | b) and group[i] != group[j]:
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
+    return {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
+def test_near_duplicates_equal_brute_force(docs, texts):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicates(docs).collect()}
-    assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+    assert found == groups_by_brute_force(texts)
+
+
+def test_loose_families_and_shared_passages(spark, monkeypatch):
+    """Copies around the least similarity, and different texts with one passage in common, which must not make all pairs."""
+    draw, texts, compared = random.Random(12), [], []
+    base, passage = some_words(draw, 240), some_words(draw, 60)
+    for _ in range(120):
+        words = list(base)
+        for i in draw.sample(range(len(words)), draw.randint(1, 9)):
+            words[i] = "".join(draw.choices("xyz", k=6))
+        texts.append(" ".join(words))
+    texts += [" ".join(passage + some_words(draw, 15)) for _ in range(300)]
+    compare = jaccard_join._compared
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return compare(pairs, sets)
+
+    monkeypatch.setattr(jaccard_join, "_compared", counted)
+    found = jaccard_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_by_brute_force(texts)
+    assert sum(compared) < 20 * len(texts)
 
 
 def test_repetition_equals_brute_force(docs, texts):
@@ -114,11 +141,30 @@ def test_small_sources_get_their_words(spark):
         early[r.source] += r.words * ((r.place or 0) < 0.5)
         targets[r.source] = r.target
     assert len(targets) == 41 and all(t > 0 and abs(taken[s] - t) <= 0.5 + 1e-9 * t for s, t in targets.items())
-    assert abs(early["large"] / taken["large"] - 0.5) <= 1 / 16
+    assert abs(early["large"] / taken["large"] - 0.5) <= 1 / 8
     small = sum(n for s, n in early.items() if s != "large") / sum(n for s, n in taken.items() if s != "large")
     assert 0.35 < small < 0.65
 
 
+def test_every_stretch_of_the_order_has_the_mix(spark):
+    shares = {0: 0.5, 1: 0.3, 2: 0.15, 3: 0.05, 4: 1e-6}
+    targets = spark.createDataFrame([(i, 1e7 * s, round(1e7 * s)) for i, s in shares.items()], "source_id long, target double, drawn long")
+    rows = sorted((r.place, r.source_id, r.rank) for r in mixing.schedule(targets, 4096).collect())
+    for start in range(0, 4096, 100):
+        for length in (50, 400, 2000):
+            stretch = collections.Counter(s for _, s, _ in rows[start : start + length])
+            assert all(abs(stretch[i] - share * len(rows[start : start + length])) <= 4 for i, share in shares.items())
+    for i in shares:  # each source's slots are numbered in order, and the least source has one
+        assert [r for _, s, r in rows if s == i] == list(range(sum(s == i for _, s, _ in rows))) and any(s == i for _, s, _ in rows)
+
+
+def test_drawn_documents_lie_in_the_order_of_the_mix(spark):
+    rows = [(i, f"{i} " + "word " * (i % 7 + 3), "ab"[i % 3 == 0]) for i in range(600)]
+    drawn = [r.source for r in mixing.draw_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()]
+    share = drawn.count("b") / len(drawn)
+    assert all(abs(drawn[i : i + 100].count("b") - 100 * share) < 15 for i in range(0, len(drawn) - 100, 50))
+
+
 def test_capped_targets(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1), ("c", 100), (None, 5)], "source string, source_size long")
     targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
@@ -229,6 +275,17 @@ def test_licences_in_comments_and_with_names(spark):
     assert found == {i: [name] for i, name in enumerate(cases.values())}
 
 
+def test_filters_pass_any_column_on(spark):
+    """Columns may have any name, and of rows equal in id and text the same one stays each time."""
+    names = ["_key", "_copy", "_times", "_row", "place"]
+    rows = [(i // 2, f"some text number {i // 2} " * (i // 2 % 5 + 1), "s", *[f"{n}{i}" for n in names]) for i in range(40)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    for keep in (jaccard_join.one_of_each_group, mixing.draw_documents):
+        found = {tuple(r) for r in keep(table).collect()}
+        assert found and found <= set(rows)
+        assert found == {tuple(r) for r in keep(table.repartition(5, "place")).collect()}
+
+
 def test_filters_keep_all_columns(docs):
     for kept in (quality.good_documents(docs), jaccard_join.one_of_each_group(docs), mixing.draw_documents(docs)):
         assert kept.columns == docs.columns and 0 < kept.count() < 2 * docs.count()

@@ -13,6 +13,9 @@ Pairs that pass all are verified on the whole sets.
 Equal sets are one node, however many rows have them. Families of near copies
 don't make all pairs either: members are first compared with a few leaders, and
 pairs that have a leader in common need no link of their own to be connected.
+Other pairs must pass a test on the leader before they are made: distances
+(one less the similarity) obey the triangle inequality, so a set can only be
+similar to followers that are about as far from their leader as it is itself.
 """
 
 from __future__ import annotations
@@ -22,12 +25,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tubejoin.llm.batches import mix, pieces, texts, word_hashes
 from tubejoin.llm.components import components
-from tubejoin.llm.storage import stored
+from tubejoin.llm.storage import packed_once, stored
 
 WORDS = 5
 PERCENT = 80
@@ -81,16 +84,21 @@ def _prefix(n: Column) -> Column:
     return n - F.ceil(n * PERCENT / 100) + 1
 
 
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the similarity of their sets: (a, b, alike)."""
+    side = lambda name: sets.select(F.col("node").alias(f"_{name}"), F.col("grams").alias(f"{name}_grams"))
+    both = pairs.join(side("a"), F.col("a") == F.col("_a")).join(side("b"), F.col("b") == F.col("_b"))
+    common = F.size(F.array_intersect("a_grams", "b_grams"))
+    return both.select("a", "b", (common / (F.size("a_grams") + F.size("b_grams") - common)).alias("alike"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar, after the tests by ascending and descending hash."""
+    """The pairs whose sets are similar, after the tests by ascending and descending hash: (a, b, alike)."""
     orders = sets.select("node", "n", F.slice("grams", F.lit(1), _prefix(F.col("n")).cast("int")).alias("up"), F.slice("grams", (F.col("n") - _prefix(F.col("n")) + 1).cast("int"), _prefix(F.col("n")).cast("int")).alias("down"))
     side = lambda name, t: t.select(*[F.col(c).alias(f"{name}_{c}") for c in t.columns])
     near = pairs.join(side("a", orders), F.col("a") == F.col("a_node")).join(side("b", orders), F.col("b") == F.col("b_node"))
     near = near.where(F.arrays_overlap("a_up", "b_up") & F.arrays_overlap("a_down", "b_down")).select("a", "b")
-    whole = sets.select("node", "grams")
-    both = near.join(side("a", whole), F.col("a") == F.col("a_node")).join(side("b", whole), F.col("b") == F.col("b_node"))
-    common = F.size(F.array_intersect("a_grams", "b_grams"))
-    return both.where(100 * common >= PERCENT * (F.size("a_grams") + F.size("b_grams") - common)).select("a", "b")
+    return _compared(near, sets).where(F.col("alike") >= PERCENT / 100)
 
 
 def _may_link(n: str, k: str, other_n: str, other_k: str) -> Column:
@@ -136,27 +144,31 @@ def similar_links(docs: DataFrame, rows: DataFrame) -> DataFrame:
         found = stored(_verified(pairs.select(F.col("node").alias("a"), F.col("_lead.node").alias("b")).distinct(), sets), f"join-leaders-{i}")
         links.append(found)
         # Everyone follows the first of the leaders similar to it; a leader without one follows itself.
-        follow = found.groupBy("a").agg(F.min("b").alias("_to"))
-        labels = labels.join(follow, F.col("node") == F.col("a"), "left").withColumn(f"label_{i}", F.coalesce("_to", "node")).drop("a", "_to")
+        follow = found.groupBy("a").agg(F.min(F.struct("b", "alike")).alias("_to"))
+        labels = labels.join(follow, F.col("node") == F.col("a"), "left").withColumn(f"label_{i}", F.coalesce("_to.b", "node"))
+        labels = labels.withColumn(f"alike_{i}", F.coalesce("_to.alike", F.lit(1.0))).drop("a", "_to")
 
     # What is left: pairs that share a prefix member, but no leader. In each group, only those outside its largest following look for partners.
     labels = stored(labels, "join-labels")
     members = first.select("node", "gram", "at").join(labels, "node")
-    following = members.groupBy("gram", "label_0").agg(F.count(F.lit(1)).alias("_count"), F.min("n").alias("_n")).groupBy("gram")
-    largest = following.agg(F.max(F.struct("_count", "label_0"))["label_0"].alias("_largest"), F.count(F.lit(1)).alias("_labels"), F.min("_n").alias("_least")).where("_labels > 1")
-    seekers = members.join(largest, "gram").where((F.col("label_0") != F.col("_largest")) & _may_link("n", "k", "_least", "n") & _early("at", "n", "_least"))
-    seekers = seekers.drop("_largest", "_labels", "_least")
-    seekers = seekers.select(*[F.col(c).alias(c if c == "gram" else f"_{c}") for c in seekers.columns])
-    apart = [F.col(f"label_{i}") != F.col(f"_label_{i}") for i in range(LEADERS)]
-    pairs = members.join(seekers, "gram").where(_may_link("n", "k", "_n", "_k") & _early("at", "n", "_n") & _early("_at", "_n", "n") & (F.col("node") != F.col("_node")))
-    for test in apart:
-        pairs = pairs.where(test)
-    rest = pairs.select(F.greatest("node", "_node").alias("a"), F.least("node", "_node").alias("b")).distinct()
+    following = stored(members.groupBy("gram", "label_0").agg(F.count(F.lit(1)).alias("_count"), F.min("n").alias("_n")), "join-followings")
+    largest = following.groupBy("gram").agg(F.max(F.struct("_count", "label_0"))["label_0"].alias("_largest"), F.count(F.lit(1)).alias("_labels")).where("_labels > 1")
+    seekers = members.join(largest, "gram").where(F.col("label_0") != F.col("_largest"))
+    # They look at leaders first. Where b follows c, a can't be similar to b unless it is within twice the distance of c.
+    others = following.select("gram", F.col("label_0").alias("b"), "_n")
+    near = seekers.join(others, "gram").where((F.col("label_0") != F.col("b")) & _may_link("n", "k", "_n", "n") & _early("at", "n", "_n"))
+    distance = 1 - PERCENT / 100 + 1e-9
+    near = stored(_compared(near.select(F.col("node").alias("a"), "b").distinct(), sets).where(F.col("alike") >= 1 - 2 * distance), "join-near-leaders")
+    asking = near.join(labels, F.col("a") == F.col("node")).select("a", F.col("b").alias("leader"), "alike", "n", "k", F.col("label_1").alias("_label_1"))
+    followers = labels.select(F.col("node").alias("b"), F.col("label_0").alias("leader"), "alike_0", F.col("n").alias("_n"), F.col("k").alias("_k"), "label_1")
+    close = F.abs(F.col("alike") - F.col("alike_0")) <= distance
+    pairs = asking.join(followers, "leader").where(close & (F.col("a") != F.col("b")) & (F.col("label_1") != F.col("_label_1")) & _may_link("n", "k", "_n", "_k"))
+    rest = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links.append(_verified(rest, sets))
     out = links[0]
     for more in links[1:]:
         out = out.unionByName(more)
-    return out
+    return out.select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -179,11 +191,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The rows of `docs` without near duplicates: of each group the one with the smallest doc_id. Null ids come first; of rows equal in id and text one stays."""
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    found = near_duplicates(keyed.select(F.struct("doc_id", "_key").alias("doc_id"), "text"))
-    first = found.where("doc_id = component_id").select("doc_id._key").distinct()
-    copy = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-    return keyed.join(first, "_key", "left_semi").withColumn("_copy", copy).where("_copy = 1").select(*docs.columns)
+    keyed = docs.select(F.struct("doc_id", F.xxhash64("doc_id", "text").alias("key")).alias("doc_id"), "text")
+    first = near_duplicates(keyed).where("doc_id = component_id").select("doc_id.key").distinct()
+    return packed_once(docs, ["doc_id", "text"]).join(first, "key", "left_semi").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Mix sources to target weights by a low-discrepancy schedule.
 
-Every source with a target takes exactly that many words, its documents
-shuffled and repeated end to end. They are cut evenly into the source's slots,
-whose number follows its share of all words and is at least one. A source's
-slots lie evenly over training order, each source moved by its golden-ratio
-point, so any stretch of that order has nearly the target mix.
-
-A slot's place follows from its source and rank alone, so slots are never
-ranked against each other, however many sources there are.
+Training order is a line of slots. Slot i has the golden-ratio point i; laid
+over the sources' cumulative targets, it falls on the source that fills the
+slot. Such points leave no gaps, so any stretch of the order has nearly the
+target mix. A source's slots are ranked, and its documents, shuffled and repeated end
+to end, are cut into as many blocks of equal length, which join the slots by rank.
+
+Every source with words to take has at least one slot, and its blocks are as
+long as it needs to take exactly its target, however small it is.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tubejoin.llm.batches import WORD
 from tubejoin.llm.numbering import running_total
-from tubejoin.llm.storage import stored
+from tubejoin.llm.storage import packed_once, stored
 
 SLOTS = 1 << 16
 WEIGHTS = (1.0, 2.0, 3.0)
@@ -47,14 +47,23 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_
     return table.select("source_id", "source", "source_size", target.alias("target"))
 
 
-def with_slots(targets: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """Add to each source the whole words it takes, `drawn`, and the number of slots they are cut into, `n_slots`.
+def schedule(sources: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """The slots of each source (source_id, target, drawn): (source_id, rank, place), with places from 0 to 1.
 
-    About `slots` in all, but no source with words to take has none, and no slot is empty.
+    No source has more slots than words to take, `drawn`; one that takes some but that no point falls on has a slot at a point of its own.
     """
-    share = F.col("target") / F.sum("target").over(Window.partitionBy(F.lit(0)))
-    table = targets.withColumn("drawn", F.round("target").cast("long"))
-    return table.withColumn("n_slots", F.greatest(F.lit(1), F.least("drawn", F.round(share * slots).cast("long"))))
+    taking = sources.where("drawn > 0")
+    everything = Window.partitionBy(F.lit(0))
+    before = F.sum("target").over(everything.orderBy("source_id").rowsBetween(Window.unboundedPreceding, -1))
+    starts = taking.select((F.coalesce(before, F.lit(0.0)) / F.sum("target").over(everything)).alias("at"), "source_id", F.lit(None).cast("long").alias("slot"))
+    point = lambda i: (i + 1) * F.lit(GOLDEN) - F.floor((i + 1) * F.lit(GOLDEN))
+    points = sources.sparkSession.range(slots).select(point(F.col("id")).alias("at"), F.lit(None).cast("long").alias("source_id"), F.col("id").alias("slot"))
+    here = F.last("source_id", ignorenulls=True).over(everything.orderBy("at", F.col("slot").asc_nulls_first()))
+    won = starts.select("at", F.col("source_id").cast("long"), "slot").unionByName(points).select(here.alias("source_id"), "slot").where("slot is not null and source_id is not null")
+    won = won.select("source_id", ((F.col("slot") + 0.5) / slots).alias("place"))
+    empty = taking.join(won, "source_id", "left_anti").select("source_id", point(F.col("source_id")).alias("place"))
+    ranked = won.unionByName(empty).withColumn("rank", F.row_number().over(Window.partitionBy("source_id").orderBy("place")) - 1)
+    return ranked.join(taking.select("source_id", "drawn"), "source_id").where("rank < drawn").select("source_id", "rank", "place")
 
 
 def mix_documents(docs: DataFrame, slots: int = SLOTS, weights: tuple[float, ...] = WEIGHTS, most_passes: int = MOST_PASSES) -> DataFrame:
@@ -68,7 +77,10 @@ def mix_documents(docs: DataFrame, slots: int = SLOTS, weights: tuple[float, ...
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", size.alias("size"), F.crc32("text").alias("_crc")), "mix-sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_passes)
-    sources = stored(with_slots(targets, slots), "mix-targets").withColumnRenamed("source", "_source")
+    targets = stored(targets.withColumn("drawn", F.round("target").cast("long")), "mix-targets")
+    plan = stored(schedule(targets, slots), "mix-schedule")
+    n_slots = plan.groupBy("source_id").agg(F.count(F.lit(1)).alias("n_slots"))
+    sources = targets.join(n_slots, "source_id", "left").withColumnRenamed("source", "_source")
     known = sized.join(sources, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     placed = running_total(known, "source_id", F.xxhash64("doc_id", "_crc"), ["doc_id", "_crc", "size"], "size", "_start")
 
@@ -82,8 +94,7 @@ def mix_documents(docs: DataFrame, slots: int = SLOTS, weights: tuple[float, ...
     first = F.greatest(F.col("_from"), F.expr("_rank * drawn div n_slots"))
     pieces = pieces.withColumn("first_word", first - F.col("_from"))
     pieces = pieces.withColumn("words", F.when(F.col("_rank").isNull(), 0).otherwise(F.least(F.col("_to"), F.expr("(_rank + 1) * drawn div n_slots")) - first))
-    point = (F.col("source_id") + 1) * F.lit(GOLDEN)
-    pieces = pieces.withColumn("place", (F.col("_rank") + point - F.floor(point)) / F.col("n_slots"))
+    pieces = pieces.join(plan.withColumnRenamed("rank", "_rank"), ["source_id", "_rank"], "left")
     return pieces.select("row", "doc_id", "source", "size", "source_size", "target", "place", "first_word", "words")
 
 
@@ -94,13 +105,14 @@ def taken_words(docs: DataFrame) -> DataFrame:
 
 
 def draw_documents(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` as often as the mix takes them, rounded to whole texts. Rows equal in id, source and text count as one."""
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "source", "text"))
-    pieces = mix_documents(keyed.select(F.col("_key").alias("doc_id"), "source", "text"))
-    times = pieces.groupBy("doc_id").agg(F.round(F.try_divide(F.sum("words"), F.max("size"))).cast("int").alias("_times")).where("_times > 0")
-    copy = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-    once = keyed.join(times.withColumnRenamed("doc_id", "_key"), "_key").withColumn("_copy", copy).where("_copy = 1")
-    return once.withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+    """The rows of `docs` as often as the mix takes them, rounded to whole texts, in training order. Rows equal in id, source and text count as one."""
+    rows = packed_once(docs, ["doc_id", "source", "text"])
+    pieces = mix_documents(docs.select(F.xxhash64("doc_id", "source", "text").alias("doc_id"), "source", "text"))
+    times = F.round(F.try_divide(F.sum("words"), F.max("size"))).cast("int")
+    taken = pieces.groupBy(F.col("doc_id").alias("key")).agg(times.alias("times"), F.array_sort(F.collect_list("place")).alias("places")).where("times > 0")
+    copies = taken.select("key", "places", "times", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("time"))
+    copies = copies.select("key", F.expr("places[cast((time - 1) * size(places) div times as int)]").alias("place"))
+    return rows.join(copies, "key").sort("place").select("row.*")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
