@@ -49,7 +49,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 codes, words, _ = word_codes(pc.binary_join_element_wise(own, ends, pa.scalar("", pa.large_string())))
                 counts = np.bincount(codes, minlength=len(words))
                 whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-                columns = [pa.array([uuid.uuid4().hex]), pa.array([lang]), pa.array([codes.astype(np.int32).tobytes()]), whole(words.cast(pa.string())), whole(pa.array(counts, pa.int64()))]
+                columns = [pa.array([uuid.uuid4().hex]), pa.array([lang]), pa.array([quotient_filter.by_byte(codes.astype(np.uint32))]), whole(words.cast(pa.string())), whole(pa.array(counts, pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     return docs.select(F.col("lang").cast("string").alias("lang"), "text").mapInArrow(run, "chunk string, lang string, codes binary, words array<string>, counts array<long>")
@@ -67,7 +67,7 @@ def _filters(chunks: DataFrame) -> DataFrame:
                     raise OverflowError("more frequent words than word numbers")
                 table = np.zeros(n_words.as_py(), np.uint32)
                 table[numbers.field("at").to_numpy()] = numbers.field("number").to_numpy()
-                words = np.append(table[np.frombuffer(codes.as_buffer(), np.int32)], np.zeros(2, np.uint32))
+                words = np.append(table[quotient_filter.from_bytes_of(codes.as_buffer(), np.uint32, codes.as_buffer().size // 4)], np.zeros(2, np.uint32))
                 first, second, third = words[:-2], words[1:-1], words[2:]
                 pairs = (first > 0) & (second > 0)
                 triples = pairs & (third > 0)
