@@ -269,10 +269,18 @@ def test_licences_in_comments_and_with_names(spark):
         "This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0.": "MPL-2.0",
         "To the extent possible under law, Jo Doe has waived all copyright and related or neighboring rights to this work.": "CC0-1.0",
         "This text is licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "All rights reserved.\n\n" + "\n".join(bsd).replace("...", "Foo"): "BSD-3-Clause",
+        "\n\n".join([mit[1], "All rights reserved.", *mit[2:]]): "MIT",
+        "Some text. All rights reserved.": "all-rights-reserved",
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0-or-later",
+        "   Apache License\n   Version 2.0, January 2004\n   http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS": "Apache-2.0",
+        licences.SENTENCES["isc-grant"][1]: "ISC",
+        "This file is not licensed under the MIT License.": None,
     }
     table = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
     found = {r.doc_id: r.licences for r in licences.scan_licences(table).collect()}
-    assert found == {i: [name] for i, name in enumerate(cases.values())}
+    assert found == {i: [name] if name else [] for i, name in enumerate(cases.values())}
 
 
 def test_filters_pass_any_column_on(spark):

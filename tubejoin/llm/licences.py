@@ -25,11 +25,15 @@ SENTENCES = {
     ],
     "mit-condition": ["The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."],
     "as-is": ["THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."],
-    "isc-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "isc-grant": [
+        f"Permission to use, copy, modify, {both} distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
+        for both in ("and/or", "and")
+    ],
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."],
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."],
     "bsd-names": ["Neither the name of ... nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."],
+    "apache-title": ["Apache License Version 2.0, January 2004"],
     "apache-notice": ["Licensed under the Apache License, Version 2.0.", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
     "gpl-warranty": ["This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."],
     "mpl-2": ["subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License, version 2.0.", "Licensed under the Mozilla Public License 2.0."],
@@ -49,6 +53,7 @@ RULES = [
     ("ISC", ["isc-grant"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("Apache-2.0", ["apache-title"]),
     ("Apache-2.0", ["apache-notice"]),
     ("MPL-2.0", ["mpl-2"]),
     ("CC0-1.0", ["cc0"]),
@@ -56,9 +61,10 @@ RULES = [
     ("CC-BY-SA-3.0", ["cc-by-sa-3"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
     ("CC-BY-4.0", ["cc-by-4"]),
-    ("all-rights-reserved", ["reserved"]),
 ]
 
+# Stands in many licences' headers and between their paragraphs, so rules pass over it; it counts only where no rule is met.
+NEUTRAL, NEUTRAL_NAME = "reserved", "all-rights-reserved"
 
 # GNU licences differ in name and version only.
 for _short, _name, _version in [("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Lesser General", "2.1"), ("LGPL", "Lesser General", "3"), ("AGPL", "Affero General", "3")]:
@@ -70,6 +76,10 @@ for _short, _name, _version in [("GPL", "General", "2"), ("GPL", "General", "3")
     SENTENCES[f"{_id}-notice"] = [f"{_terms} {_by}, version {_version}", f"{_terms} version {_version} {_by}", *_notices]
     RULES += [(f"{_short}-{_full}-or-later", [f"{_id}-grant"]), (f"{_short}-{_full}-only", [f"{_id}-notice"])]
 
+for _name in sorted({name for name, _ in RULES}):
+    SENTENCES[f"spdx-{_name}"] = [f"SPDX-License-Identifier: {_name}"]
+    RULES.append((_name, [f"spdx-{_name}"]))
+
 
 def _pattern(sentence: str) -> str:
     """What finds a sentence among normalised words."""
@@ -83,10 +93,10 @@ def _normalised(text: Column) -> Column:
 
 
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of the known sentences of a text, in order. Where several start alike, the longest counts."""
+    """Identifiers of the known sentences of a text, in order. Where several start alike, the longest counts; none does after "not"."""
     patterns = {i: sorted(map(_pattern, sentences), key=len, reverse=True) for i, sentences in SENTENCES.items()}
     every = "|".join(sorted((p for own in patterns.values() for p in own), key=len, reverse=True))
-    found = F.regexp_extract_all(_normalised(text), F.lit(f"(?<![^ ])(?:{every})(?= |$)"), F.lit(0))
+    found = F.regexp_extract_all(_normalised(text), F.lit(f"(?<![^ ])(?<!(?:^| )not )(?:{every})(?= |$)"), F.lit(0))
     return F.transform(found, lambda x: F.coalesce(*[F.when(x.rlike(f"^(?:{'|'.join(own)})$"), F.lit(i)) for i, own in patterns.items()]))
 
 
@@ -100,8 +110,10 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     pattern = "|".join(f"(?:{' '.join(ids)})(?= |$)" for _, ids in rules)
     names = F.create_map(*[F.lit(x) for name, ids in rules for x in (" ".join(ids), name)])
     found = docs.select("doc_id", F.coalesce(sentence_ids(F.col("text")), F.array().cast("array<string>")).alias("sentences"))
-    met = F.regexp_extract_all(F.array_join("sentences", " "), F.lit(f"(?<![^ ])({pattern})"), F.lit(1))
-    return found.select("doc_id", F.array_distinct(F.transform(met, lambda m: F.element_at(names, m))).alias("licences"), "sentences")
+    telling = F.array_join(F.array_remove("sentences", NEUTRAL), " ")
+    met = F.transform(F.regexp_extract_all(telling, F.lit(f"(?<![^ ])({pattern})"), F.lit(1)), lambda m: F.element_at(names, m))
+    alone = (F.size(met) == 0) & F.array_contains("sentences", NEUTRAL)
+    return found.select("doc_id", F.when(alone, F.array(F.lit(NEUTRAL_NAME))).otherwise(F.array_distinct(met)).alias("licences"), "sentences")
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
