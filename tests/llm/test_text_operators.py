@@ -104,6 +104,19 @@ def test_long_texts_may_repeat_a_passage(spark):
     assert [r.doc_id for r in quality.good_documents(table).collect()] == [1]
 
 
+def test_short_phrases_said_in_turns(spark):
+    """Repeats of five to seven words, which no window of eight sees. The texts are made up for the test."""
+    plain, turns = [f"w{i}" for i in range(60)], ["buy it now from us", "we sell what you want here", "this is the best of all"]
+    spam = " ".join(f"{phrase} {mark}{n}" for n, mark in enumerate("abcdefgh") for phrase in turns)
+    rows = [(1, spam), (2, " ".join([*plain, turns[0], "x", turns[0]])), (3, " ".join(plain)), (4, None), (5, "")]
+    figures = {r.doc_id: r for r in quality.rule_figures(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: (r.base_failed, r.kept) for i, r in figures.items()} == {1: (False, False), 2: (False, True), 3: (False, True), 4: (True, False), 5: (True, False)}
+    words = spam.split()
+    seen = collections.Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+    covered = {i + k for i in range(len(words) - 4) if seen[tuple(words[i : i + 5])] > 1 for k in range(5)}
+    assert figures[1].covered == len(covered) / len(words) and figures[2].covered == 10 / 71 and figures[4].covered == 0
+
+
 def test_longest_repeats():
     draw = random.Random(2)
     for _ in range(30):
@@ -243,6 +256,21 @@ def test_toxicity_of_held_out_texts(spark):
     assert {r.score for r in flat.score(table.select(F.col("doc_id").alias("row"), "text")).collect()} == {0.0}
 
 
+def test_toxicity_scores_are_shares(spark):
+    """Where seven of ten texts with a word are toxic, such texts score about 0.7. The texts are made up for the test."""
+    draw, rows = random.Random(8), []
+    for i in range(3000):
+        words, marked = some_words(draw, 30), i % 3 == 0
+        if marked:
+            words[10:12] = ["you", "madeupslur"]
+        rows.append((i, " ".join(words), int(marked and draw.random() < 0.7), marked))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, marked boolean")
+    model = toxicity.learn(table.where("doc_id < 2400"), table.where("doc_id < 2400"))
+    held_out = table.where("doc_id >= 2400").select(F.struct("marked").alias("row"), "text")
+    scores = {r.marked: r.score for r in model.score(held_out).groupBy("row.marked").agg(F.avg("score").alias("score")).collect()}
+    assert abs(scores[True] - 0.7) < 0.1 and scores[False] < 0.05
+
+
 def test_licences(spark):
     mit = "\n\n".join(licences.SENTENCES[i][0] for i in ("mit-name", "mit-grant", "mit-condition", "as-is")).replace(" the ", "\nthe ")
     rows = [(1, mit), (2, "Text\nReleased under the MIT License."), (3, "no licence"), (4, None), (5, licences.SENTENCES["bsd-source"][0])]

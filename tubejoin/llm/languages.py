@@ -81,11 +81,11 @@ def learn(docs: DataFrame, sample: int = SAMPLE) -> dict | None:
     Rows with null text or lang teach nothing. None if no row is left.
     """
     known = docs.where("lang is not null and text is not null")
-    counts = known.groupBy("lang").count()
-    rate = F.lit(float(sample)) / (F.col("_languages") * F.col("count"))
-    rates = counts.crossJoin(F.broadcast(counts.agg(F.count(F.lit(1)).alias("_languages")))).select(F.col("lang").alias("_lang"), rate.alias("_rate"))
+    # One row per language, as many as the model has classes. Sent to the texts, so that these are sampled where they lie.
+    counts = known.groupBy("lang").count().collect()
+    rates = docs.sparkSession.createDataFrame([(r["lang"], sample / (len(counts) * r["count"])) for r in counts], "_lang string, _rate double")
     unit = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003.0
-    chosen = known.join(rates, F.col("lang") == F.col("_lang")).where(unit < F.col("_rate")).select("lang", "text")
+    chosen = known.join(F.broadcast(rates), F.col("lang") == F.col("_lang")).where(unit < F.col("_rate")).select("lang", "text")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, most=1_000_000):

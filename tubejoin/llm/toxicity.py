@@ -3,8 +3,8 @@
 A lexicon of word beginnings that mark toxic texts is learned from labelled
 texts. Features are densities: words of the lexicon by strength, those near a
 second-person word, capitals, punctuation and obfuscated spellings. Labels enter
-through one bounded sample; half of it gives the lexicon, half fits trees and
-calibration.
+through one bounded sample: half of it gives the lexicon, three tenths fit the
+trees, and the rest, new to both, calibrates their margins.
 """
 
 from __future__ import annotations
@@ -118,32 +118,37 @@ class ToxicityModel:
 def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, trees: int = 20) -> ToxicityModel:
     """Fit on about `sample` labelled rows, chosen by a hash of doc_id: `docs` (doc_id, text), `labels` (doc_id, toxic 0 or 1).
 
-    Null labels and ids teach nothing; of several labels for an id the highest counts. Without both classes the score is the same for all texts.
+    Null labels and ids teach nothing; of several labels for an id the highest counts. Unless each part of the sample has both classes,
+    the score is the same for all texts.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
     rate = min(1.0, sample / max(1, known.count()))
     unit = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003.0
     chosen = docs.where(unit < rate).select("doc_id", "text").join(known.where(unit < rate), "doc_id")
-    chosen = stored(chosen.withColumn("fits", F.crc32(F.concat(F.lit("half"), F.col("doc_id").cast("string"))) % 2 == 0), "toxicity-sample")
-    counts = {(r.fits, r.toxic): r["count"] for r in chosen.groupBy("fits", "toxic").count().collect()}
-    if len(counts) < 4:
+    tenth = F.crc32(F.concat(F.lit("half"), F.col("doc_id").cast("string"))) % 10
+    part = F.when(tenth % 2 == 0, "lexicon").when(tenth < 6, "trees").otherwise("calibration")
+    chosen = stored(chosen.withColumn("part", part), "toxicity-sample")
+    counts = {(r.part, r.toxic): r["count"] for r in chosen.groupBy("part", "toxic").count().collect()}
+    if len(counts) < 6:
         toxic = sum(n for (_, t), n in counts.items() if t == 1)
         return ToxicityModel({}, None, None, toxic / max(1, sum(counts.values())))
-    lexicon = learn_lexicon(chosen.where("fits"))
-    rows = chosen.select(F.struct("fits", "toxic").alias("row"), "text").mapInArrow(dense_features(lexicon), "row struct<fits boolean, toxic long>, features array<double>")
+    lexicon = learn_lexicon(chosen.where("part = 'lexicon'"))
+    rows = chosen.where("part <> 'lexicon'").select(F.struct("part", "toxic").alias("row"), "text")
+    rows = rows.mapInArrow(dense_features(lexicon), "row struct<part string, toxic long>, features array<double>")
     rows = stored(rows.select("row.*", "features"), "toxicity-features")
-    # The lexicon has seen the first half, so trees and calibration learn from texts that are new to it.
-    fresh = rows.where("not fits")
-    fitted = fresh.withColumn("features", array_to_vector("features"))
+    fitted = rows.where("part = 'trees'").withColumn("features", array_to_vector("features"))
     boosted = GBTClassifier(labelCol="toxic", maxIter=trees, maxDepth=3, seed=7, stepSize=0.2).fit(fitted)
     model = ToxicityModel(lexicon, boosted, None, 0.0)
-    judged = model.margins(fresh).select(F.col("toxic").cast("double").alias("toxic"), "margin")
+    judged = model.margins(rows.where("part = 'calibration'")).select(F.col("toxic").cast("double").alias("toxic"), "margin")
     model.calibration = IsotonicRegression(featuresCol="margin", labelCol="toxic", predictionCol="prediction_calibrated").fit(judged)
     return model
 
 
 def harmless_documents(docs: DataFrame, labels: DataFrame, most: float = 0.5) -> DataFrame:
-    """The rows of `docs` that score below `most`, with all their columns, by a model learned from those of them that `labels` covers."""
+    """The rows of `docs` that score below `most`, with all their columns, by a model learned from those of them that `labels` covers.
+
+    A null or empty text is scored as one without words.
+    """
     model = learn(docs, labels)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     return model.score(docs.select(row, "text")).where(F.col("score") < most).select("row.*")
