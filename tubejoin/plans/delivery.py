@@ -46,16 +46,28 @@ def file_lines(spark: SparkSession, landing: str) -> DataFrame:
 def table_lines(lines: DataFrame) -> DataFrame:
     """The same from a table of raw lines (feed, src_file, line_no, line), whose first lines are headers."""
     place = F.struct(F.col("line_no").alias("file_offset"), F.lit(0).cast("long").alias("line_pos"))
-    return data_lines(lines).select("feed", "src_file", place.alias("place"), "line")
+    return data_lines(lines).select("feed", "src_file", place.alias("place"), "received_at", "line")
 
 
 def _judged(lines: DataFrame) -> DataFrame:
-    """Lines that aren't empty, with their CSV fields and whether their loader refuses them."""
-    rows = lines.withColumn("line", strip_final_cr("line")).where("line <> ''").select("feed", "src_file", "place", csv_fields("line").alias("fields"))
+    """Lines that aren't empty, with their CSV fields in place of their text and whether their loader refuses them."""
+    rows = lines.withColumn("line", strip_final_cr("line")).where("line <> ''").withColumn("fields", csv_fields("line")).drop("line")
     bad = F.coalesce(*[F.when(F.col("feed") == feed, line_is_bad(feed, F.col("fields"), F.size("fields"))) for feed in FEEDS])
     return rows.withColumn("bad", bad)
 
 
+def accepted_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of all files without a bad line, split into ``fields``, and the refused files (feed, src_file, lines, bad_lines). Lines are parsed once."""
+    spark, staged, write_refused = lines.sparkSession, fresh_dir(lines.sparkSession, "delivery-lines"), fresh_dir(lines.sparkSession, "delivery-refused")
+    judged = _judged(lines)
+    judged.write.partitionBy("feed").parquet(staged)
+    judged = spark.read.schema(judged.schema).parquet(staged)
+    files = judged.groupBy("feed", "src_file").agg(F.count(F.lit(1)).alias("lines"), F.count_if("bad").alias("bad_lines"))
+    files.where("bad_lines > 0").write.parquet(write_refused)
+    refused = spark.read.schema("feed string, src_file string, lines long, bad_lines long").parquet(write_refused)
+    return judged.join(refused.select("feed", "src_file"), ["feed", "src_file"], "left_anti"), refused
+
+
 def _typed(rows: DataFrame, feed: str) -> DataFrame:
     """Rows of ``feed`` in their declared types, with src_file and place. A bill's columns are marked as required: Spark's file tables don't keep NOT NULL."""
     note = {"comment": "required"} if feed == "bill_of_materials" else {}
@@ -76,15 +88,7 @@ def load_delivery(lines: DataFrame | None, folder: str, output_table: str = OUTP
         made = {feed: write_member(_typed(spark.createDataFrame([], "feed string, src_file string, place long, fields array<string>"), feed).select(*FEEDS[feed]), folder, feed) for feed in FEEDS}
         refused = spark.createDataFrame([], "feed string, src_file string, lines long, bad_lines long")
     else:
-        staged = fresh_dir(spark, "delivery-lines")
-        judged = _judged(lines)
-        judged.write.partitionBy("feed").parquet(staged)
-        judged = spark.read.schema(judged.schema).parquet(staged)
-        files = judged.groupBy("feed", "src_file").agg(F.count(F.lit(1)).alias("lines"), F.count_if("bad").alias("bad_lines"))
-        write_refused = fresh_dir(spark, "delivery-refused")
-        files.where("bad_lines > 0").write.parquet(write_refused)
-        refused = spark.read.schema("feed string, src_file string, lines long, bad_lines long").parquet(write_refused)
-        good = judged.join(refused.select("feed", "src_file"), ["feed", "src_file"], "left_anti")
+        good, refused = accepted_lines(lines)
         made = {feed: write_member(_typed(good, feed).select(*FEEDS[feed]), folder, feed) for feed in FEEDS}
         quotes = _typed(good, "price_quote").select(*QUOTE_FIELDS)
         joined = left_join_first(quotes, _typed(good, "bill_of_materials"), "tube_assembly_id", attach=BILL_SLOT_FIELDS, order_by=("src_file", "place"))
