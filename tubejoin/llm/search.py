@@ -11,7 +11,8 @@ slice gives every query a list of local scores. Three passes find the answer:
    cutoff is the answer.
 
 Equal vectors are one candidate with the smallest ids of its copies, so a very
-common vector costs one comparison. Queries meet candidates block by block.
+common vector costs one comparison. Queries meet candidates block by block, each
+task reading its own blocks, so that no process ever holds all queries or vectors.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from tubejoin.llm.storage import stored
 
 BLOCK = 4096
 SLICES = 2
+# Blocks of queries that one task compares with a block of candidates.
+QUERY_BLOCKS = 8
 
 
 def _matrix(rows, width: int) -> np.ndarray:
@@ -93,7 +96,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, block: int = BLOCK, sl
     first = rows.distinct().withColumn("_n", order).where(F.col("_n") <= k + 1)  # k others, and perhaps the query itself
     kinds = stored(first.groupBy("vector").agg(F.min("vec_id").alias("kind"), F.sort_array(F.collect_list("vec_id")).alias("members")), "search-kinds")
     asked = queries.where("vec_id is not null and vector is not null").select("vec_id", "vector").distinct()
-    asked = stored(asked.join(kinds.select("vector", "kind"), "vector"), "search-queries")
+    asked = stored(asked.join(kinds.select("vector", "kind").hint("merge"), "vector"), "search-queries")
     n = max(1, -(-kinds.count() // block))
     q_kinds = asked.select("kind", "vector").distinct()
     q_blocks = max(1, -(-q_kinds.count() * 8 // block))
@@ -106,8 +109,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, block: int = BLOCK, sl
 
     def ask(these: DataFrame) -> DataFrame:
         groups = packed(these, q_blocks, "q_ids", "q_vectors", ["cutoff"])
-        groups = groups.select(F.explode(F.expr(f"sequence(0L, {n - 1}L)")).alias("_at"), F.col("_rows.kind").alias("q_ids"), F.col("_rows.vector").alias("q_vectors"), F.col("_rows.cutoff").alias("q_cutoffs"))
-        pairs = groups.repartition(max(1, n * q_blocks), "_at", F.xxhash64("q_ids")).join(shelves, "_at")
+        groups = groups.select(F.col("_rows.kind").alias("q_ids"), F.col("_rows.vector").alias("q_vectors"), F.col("_rows.cutoff").alias("q_cutoffs"))
+        groups = groups.repartition(-(-q_blocks // QUERY_BLOCKS))
+        pairs = shelves.repartition(n).hint("shuffle_replicate_nl").crossJoin(groups)
         return pairs.drop("_at").mapInPandas(_search_blocks(k + 1, slices), "query long, candidate long, score long")
 
     best = Window.partitionBy("query").orderBy(F.desc("score"), "candidate")
