@@ -7,7 +7,8 @@ share a token among the first ``n - ceil(t * n) + 1`` tokens of each set of
 size n. Candidate pairs are therefore found by an equi-join on prefix tokens
 with a size filter, never by pairing all sets; common components sit at the
 end of every set and rarely enter a prefix. Each candidate's similarity is
-then computed exactly.
+then computed exactly. Both joins are sort-merge joins: bills are small as files but
+their sets are not once they are spread out by token, too large to be sent to every task.
 """
 
 from __future__ import annotations
@@ -34,9 +35,10 @@ def similar_sets(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
         raise ValueError("threshold must be in (0, 1]")
     distinct = sets.select("components").where(F.size("components") > 0).distinct()
     tokens = distinct.select("components", F.explode("components").alias("token"))
-    freq = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    # The added text makes Spark shuffle both sides, so that it can split the rows of a common token.
+    freq = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df")).withColumn("token", F.concat("token", F.lit("")))
     ordered = (
-        tokens.join(freq, "token")
+        tokens.join(freq.hint("merge"), "token")
         .groupBy("components")
         .agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("ordered"))
     )
@@ -51,7 +53,7 @@ def similar_sets(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     b = prefixes.select(F.col("components").alias("set_b"), F.col("n").alias("n_b"), "token")
     cand = (
         a.join(
-            b,
+            b.hint("merge"),
             (a.token == b.token)
             & (a.set_a < b.set_b)
             & (F.col("n_b") >= F.lit(threshold) * F.col("n_a"))
