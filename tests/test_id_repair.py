@@ -41,3 +41,11 @@ def test_a_line_of_the_same_quote_decides(spark):
 def test_matches_reference_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(id_repair.repair_assembly_ids(spark, data_dir), id_repair.REPAIR_ASSEMBLY_IDS_SQL, data_dir)
+
+
+def test_shortened_ids_are_never_sent_whole_to_every_task(spark):
+    ids = lambda *found: spark.createDataFrame([(i,) for i in found], "id string")
+    near = id_repair.near_ids(ids("ta-12", "TA-9"), ids("TA-12", "TA-13", "TA-123"))
+    assert [tuple(r) for r in near.collect()] == [("ta-12", "TA-12")]
+    joins = [line for line in near._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line and "form" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)

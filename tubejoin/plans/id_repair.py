@@ -27,11 +27,13 @@ def near_ids(faulty: DataFrame, known: DataFrame) -> DataFrame:
     """For each id in ``faulty`` (id), the ids of ``known`` (id) nearest to it, if at most one edit away: (id, candidate).
 
     An edit inserts, deletes or replaces a character; case doesn't matter for A to Z. Only ids that share a shortened form are
-    compared, so no id meets all others.
+    compared, so no id meets all others. These forms are many times larger than the ids, so both sides are sorted and merged,
+    and only pairs that are near go on.
     """
     forms = lambda df, name: df.where("id is not null").select("id").distinct().withColumn("form", F.explode(_shorter(folded(F.col("id"))))).withColumnRenamed("id", name)
-    pairs = forms(faulty, "id").join(forms(known, "candidate"), "form").select("id", "candidate").distinct()
-    pairs = pairs.withColumn("away", F.levenshtein(folded(F.col("id")), folded(F.col("candidate")))).where("away <= 1")
+    away = F.levenshtein(folded(F.col("id")), folded(F.col("candidate")), 1)  # -1 beyond one edit
+    pairs = forms(faulty, "id").join(forms(known, "candidate").hint("merge"), "form")
+    pairs = pairs.select("id", "candidate", away.alias("away")).where("away >= 0").distinct()
     least = pairs.groupBy("id").agg(F.min("away").alias("least"))
     return pairs.join(least, "id").where("away = least").select("id", "candidate")
 
