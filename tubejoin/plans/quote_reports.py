@@ -274,17 +274,17 @@ FILTER_BY_KEY_SQL = "SELECT * FROM price_quote WHERE tube_assembly_id = 'TA-0000
 
 def repeated_quote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote contents (8 fields, NULL equal to NULL) held by two rows or more,
-    with their copies, distinct lines and distinct files."""
-    q = read_quotes(spark, data_dir)
-    return (
-        q.groupBy(*QUOTE_FIELDS)
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.countDistinct("src_file", "src_line").alias("distinct_lines"),
-            F.countDistinct("src_file").alias("files"),
-        )
-        .where(F.col("copies") >= 2)
+    with their copies, distinct lines and distinct files.
+
+    Rows are shuffled once, by content; lines, files and contents are then counted where they are."""
+    q = read_quotes(spark, data_dir).select(*QUOTE_FIELDS, "src_file", "src_line").repartition(*QUOTE_FIELDS)
+    lines = q.groupBy(*QUOTE_FIELDS, "src_file", "src_line").agg(F.count(F.lit(1)).alias("copies"))
+    known = F.col("src_file").isNotNull() & F.col("src_line").isNotNull()
+    files = lines.groupBy(*QUOTE_FIELDS, "src_file").agg(F.sum("copies").alias("copies"), F.count_if(known).alias("distinct_lines"))
+    contents = files.groupBy(*QUOTE_FIELDS).agg(
+        F.sum("copies").alias("copies"), F.sum("distinct_lines").alias("distinct_lines"), F.count("src_file").alias("files")
     )
+    return contents.where(F.col("copies") >= 2)
 
 
 REPEATED_QUOTE_ROWS_SQL = f"""
