@@ -1,4 +1,9 @@
-"""Record sinks: dictionary-style text lines, JSON lines and a file manifest."""
+"""Record sinks: dictionary-style text lines, JSON lines and a file manifest.
+
+Records repeat their column names and, for each quote, a whole bill, so their
+files are many times larger than the tables. They are written with gzip unless
+told otherwise; Spark and Hadoop tools read such files as plain text.
+"""
 
 from __future__ import annotations
 
@@ -13,9 +18,9 @@ def write_text_records(df: DataFrame, out_dir: str, mode: str = "overwrite") ->
     df.select(dict_record(df.columns).alias("value")).write.mode(mode).text(out_dir)
 
 
-def write_json_records(df: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
+def write_json_records(df: DataFrame, out_dir: str, mode: str = "overwrite", compression: str = "gzip") -> None:
     """One JSON object per row, keys in column order, NULL columns left out."""
-    df.write.mode(mode).option("ignoreNullFields", True).json(out_dir)
+    df.write.mode(mode).option("ignoreNullFields", True).option("compression", compression).json(out_dir)
 
 
 def record_files(spark: SparkSession, records_dir: str) -> DataFrame:
