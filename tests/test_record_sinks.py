@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from tubejoin.sinks.files import write_json_records
+from tubejoin.sinks.files import write_json_records, write_text_records
 
 
-@pytest.mark.parametrize("write, line", [(write_json_records, '{"a":"x"}')])
+@pytest.mark.parametrize("write, line", [(write_text_records, "{'a': 'x'}"), (write_json_records, '{"a":"x"}')])
 def test_records_take_little_space(spark, scratch_dir, write, line):
     folder = f"{scratch_dir}/records"
     write(spark.range(20_000).selectExpr("'x' AS a", "CAST(NULL AS string) AS b").coalesce(1), folder)

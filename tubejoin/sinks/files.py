@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tubejoin.functions.text import dict_record
 
 
-def write_text_records(df: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
+def write_text_records(df: DataFrame, out_dir: str, mode: str = "overwrite", compression: str = "gzip") -> None:
     """One ``{'name': 'value', ...}`` line per row, NULL columns left out."""
-    df.select(dict_record(df.columns).alias("value")).write.mode(mode).text(out_dir)
+    df.select(dict_record(df.columns).alias("value")).write.mode(mode).option("compression", compression).text(out_dir)
 
 
 def write_json_records(df: DataFrame, out_dir: str, mode: str = "overwrite", compression: str = "gzip") -> None:
