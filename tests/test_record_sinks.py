@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tubejoin.sinks.files import write_json_records, write_text_records
+from tubejoin.sinks.files import read_manifest, write_json_records, write_manifest, write_text_records
 
 
 @pytest.mark.parametrize("write, line", [(write_text_records, "{'a': 'x'}"), (write_json_records, '{"a":"x"}')])
@@ -16,3 +16,11 @@ def test_records_take_little_space(spark, scratch_dir, write, line):
     assert {tuple(r) for r in spark.read.text(folder).collect()} == {(line,)}
     assert spark.read.text(folder).count() == 20_000
     assert sum(f.stat().st_size for f in os.scandir(folder)) < 20_000
+
+
+def test_manifest_lists_compressed_files(spark, scratch_dir):
+    write_text_records(spark.range(10).selectExpr("CAST(id AS string) AS a"), f"{scratch_dir}/text")
+    write_manifest(spark, f"{scratch_dir}/text", f"{scratch_dir}/records.json")
+    paths = [r.path for r in read_manifest(spark, f"{scratch_dir}/records.json").collect()]
+    assert all(p.endswith(".gz") for p in paths)
+    assert spark.read.text(paths).count() == 10
