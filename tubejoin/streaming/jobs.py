@@ -92,7 +92,8 @@ def dedupe_quote_lines(quotes: DataFrame, out_dir: str, checkpoint: str, trigger
             seen = spark.read.schema(batch.schema).parquet(out_dir).where(F.col("v") < batch_id)
             seen = seen.withColumn("landed", F.col("landed").cast("date")).join(days, "landed", "left_semi")
             fresh = fresh.join(seen.select("landed", "src_file", "src_line"), ["landed", "src_file", "src_line"], "left_anti")
-        fresh.select(*batch.columns, "landed").write.mode("overwrite").partitionBy("landed").parquet(f"{out_dir}/v={batch_id:012d}")
+        whole_days = fresh.select(*batch.columns, "landed").hint("rebalance", "landed")  # else every task writes a file for every day
+        whole_days.write.mode("overwrite").partitionBy("landed").parquet(f"{out_dir}/v={batch_id:012d}")
 
     return _start(quotes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
 
