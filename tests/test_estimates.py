@@ -8,7 +8,7 @@ import pandas as pd
 from tubejoin.functions.casts import to_double_strict
 from tubejoin.plans.quality import approx_column_profile, approx_cost_quantiles, column_profile
 from tubejoin.plans.quote_reports import bills_without_quotes
-from tubejoin.plans.similarity import BRACKET_QUANTITIES, fit_cost_model, quote_cost_model
+from tubejoin.plans.similarity import BRACKET_QUANTITIES, NUMERIC_FEATURES, QUOTES_OF_NO_EFFECT, fit_cost_model, quote_cost_model
 from tubejoin.sources.tables import read_quotes
 
 
@@ -68,3 +68,20 @@ def test_each_component_has_its_own_effect(spark):
     quotes = spark.range(360_000).selectExpr("array(concat('C-', id % 600)) components", "CAST(id % 600 % 7 AS DOUBLE) label", *numbers.split(", "))
     error = fit_cost_model(quotes).transform(quotes).selectExpr("sqrt(avg(pow(label - prediction, 2))) e").first().e
     assert error < 1  # the labels' own deviation is 2
+
+
+def test_cost_model_reaches_the_best_fit_in_few_steps(spark):
+    numbers = "log(1 + id % 7) log_quantity, log(1 + id % 900) log_usage, 0D log_min_order, CAST(id % 3 > 0 AS DOUBLE) bracket, 2D slots_used, sqrt(id % 11) log_weight"
+    rare = "array_distinct(array(concat('C-', CAST(pow(2000, rand(1)) AS INT)), concat('C-', CAST(pow(2000, rand(2)) AS INT))))"
+    quotes = spark.range(0, 20_000, 1, 4).selectExpr(f"{rare} components", "3 - log(1 + id % 7) + randn(3) label", *numbers.split(", ")).localCheckpoint()
+    model = fit_cost_model(quotes)
+    assert model.stages[-1].summary.totalIterations <= 25
+
+    rows = quotes.toPandas()
+    parts = pd.get_dummies(rows["components"].explode()).groupby(level=0).sum()
+    x = np.column_stack([np.ones(len(rows)), rows[list(NUMERIC_FEATURES)], parts]).astype(float)
+    penalty = np.full(x.shape[1], QUOTES_OF_NO_EFFECT / rows["label"].std())
+    penalty[0] = 0
+    best = x @ np.linalg.solve(x.T @ x + np.diag(penalty), x.T @ rows["label"])
+    found = model.transform(quotes).toPandas()["prediction"]
+    assert np.abs(found - best).max() < 0.05 and np.sqrt(np.mean((found - best) ** 2)) < 0.005

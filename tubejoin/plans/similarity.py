@@ -13,8 +13,8 @@ their sets are not once they are spread out by token, too large to be sent to ev
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,17 +156,36 @@ def held_out(df: DataFrame, fraction: float = 0.2) -> tuple:
 
 
 def fit_cost_model(quotes: DataFrame) -> PipelineModel:
-    """A regularised linear model of the log unit cost with one feature for each component of ``quotes``."""
-    rows = quotes.count()
-    components = quotes.select(F.explode("components")).distinct().count()
-    inputs, stages = list(NUMERIC_FEATURES), []
+    """A regularised linear model of the log unit cost with one feature for each component of ``quotes``.
+
+    Effects are shrunk by added rows that each show no effect of one feature. A penalty would give the same model, but as rows
+    they count in the features' spread, by which Spark scales its steps: rare components then take no more steps than common ones.
+    """
+    rows, spread, *means = quotes.agg(F.count(F.lit(1)), F.stddev("label"), *[F.avg(c) for c in NUMERIC_FEATURES]).first()
+    if not rows:
+        raise ValueError("no priced quotes to learn from")
+    # The added rows have no share in the constant, so features must be centred first.
+    centred = ", ".join(f"{c} - {mean!r}D AS _{c}" for c, mean in zip(NUMERIC_FEATURES, means))
+    centre = SQLTransformer(statement=f"SELECT *, 1D AS _constant, {centred} FROM __THIS__")
+    inputs = ["_constant", *[f"_{c}" for c in NUMERIC_FEATURES]]
+    known = centre.transform(quotes).select("label", "components", *inputs, F.lit(1.0).alias("weight"))
+
+    listed = quotes.select(F.explode("components").alias("component")).distinct()
+    by_component = listed.select(F.array("component").alias("components"), *[F.lit(0.0).alias(c) for c in inputs])
+    numbers = quotes.sparkSession.range(0, len(inputs) - 1, 1, 1)
+    by_number = [(F.col("id") == i - 1).cast("double").alias(c) for i, c in enumerate(inputs)]
+    no_effect = by_component.unionByName(numbers.select(F.array().cast("array<string>").alias("components"), *by_number))
+    weight = QUOTES_OF_NO_EFFECT / (spread or 1.0)
+    taught = known.unionByName(no_effect.withColumns({"label": F.lit(0.0), "weight": F.lit(weight)}))
+
+    stages, components = [centre], listed.count()
     if components:
-        stages.append(CountVectorizer(inputCol="components", outputCol="component_vec", vocabSize=components))
+        stages.append(CountVectorizer(inputCol="components", outputCol="component_vec", vocabSize=components).fit(taught))
         inputs.append("component_vec")
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    shrink = QUOTES_OF_NO_EFFECT / max(rows, 1)
-    stages.append(LinearRegression(featuresCol="features", labelCol="label", regParam=shrink, standardization=False, solver="l-bfgs"))
-    return Pipeline(stages=stages).fit(quotes)
+    vectors = PipelineModel(stages[1:]).transform(taught)
+    model = LinearRegression(featuresCol="features", labelCol="label", weightCol="weight", fitIntercept=False, solver="l-bfgs").fit(vectors)
+    return PipelineModel([*stages, model])
 
 
 def quote_cost_model(spark: SparkSession, data_dir: str, fraction: float = 0.2) -> DataFrame:
