@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tubejoin.sinks.files import read_manifest, write_json_records, write_manifest, write_text_records
+from tubejoin.plans import publish
+from tubejoin.sinks.files import open_writers, read_manifest, write_json_records, write_manifest, write_text_records
 
 
 @pytest.mark.parametrize("write, line", [(write_text_records, "{'a': 'x'}"), (write_json_records, '{"a":"x"}')])
@@ -24,3 +26,25 @@ def test_manifest_lists_compressed_files(spark, scratch_dir):
     paths = [r.path for r in read_manifest(spark, f"{scratch_dir}/records.json").collect()]
     assert all(p.endswith(".gz") for p in paths)
     assert spark.read.text(paths).count() == 10
+
+
+def test_rows_are_not_sorted_to_part_them(spark):
+    spark.sql("CREATE TABLE parted (a BIGINT, b BOOLEAN) USING parquet PARTITIONED BY (b)")
+    plan = lambda: spark.sql("EXPLAIN INSERT INTO parted SELECT id, id > 5 FROM range(10)").first()[0]
+    assert "Sort" in plan()
+    with open_writers(spark, 2):
+        assert "Sort" not in plan()
+    assert "Sort" in plan()
+
+
+@pytest.mark.parametrize("job", [publish.publish_price_bill_comp_wide])
+def test_published_rows_are_written_as_they_come(spark, sf0001, monkeypatch, job):
+    open_files, write = [], DataFrameWriter.parquet
+
+    def noted(self, *args, **kwargs):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    assert job(spark, sf0001).count() > 0
+    assert open_files == [2]

@@ -34,7 +34,7 @@ from tubejoin.schemas import (
     typed_quote_schema,
 )
 from tubejoin.session import fresh_dir
-from tubejoin.sinks.files import read_manifest, write_json_records, write_manifest, write_text_records
+from tubejoin.sinks.files import open_writers, read_manifest, write_json_records, write_manifest, write_text_records
 from tubejoin.sources.tables import read_bills, read_components, read_quotes
 
 # ---- record sinks ---------------------------------------------------------------------
@@ -113,7 +113,8 @@ def _publish_typed(df: DataFrame, table: str, quarantine: str) -> dict:
     flagged = df.withColumn("quarantined", F.size("errors") > 0).observe(
         obs, F.count_if(~F.col("quarantined")).alias("rows_written"), F.count_if("quarantined").alias("rows_quarantined")
     )
-    flagged.write.mode("overwrite").partitionBy("quarantined").parquet(folder)
+    with open_writers(spark, 2):
+        flagged.write.mode("overwrite").partitionBy("quarantined").parquet(folder)
     good_cols = [c for c in df.columns if c not in ("errors", "src_file", "src_line") and not c.startswith("raw_")]
     for name, part, cols in ((table, "false", good_cols), (quarantine, "true", df.columns)):
         schema = df.select(*cols).schema

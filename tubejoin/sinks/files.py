@@ -7,12 +7,30 @@ told otherwise; Spark and Hadoop tools read such files as plain text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tubejoin.functions.text import dict_record
 
 
+@contextmanager
+def open_writers(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Let each task of a partitioned write keep a file open for each of ``partitions`` values.
+
+    Otherwise Spark sorts all rows of a task by partition first, whole rows in memory, to have one file open at a time.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, max(partitions, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_text_records(df: DataFrame, out_dir: str, mode: str = "overwrite", compression: str = "gzip") -> None:
     """One ``{'name': 'value', ...}`` line per row, NULL columns left out."""
     df.select(dict_record(df.columns).alias("value")).write.mode(mode).option("compression", compression).text(out_dir)
