@@ -37,7 +37,7 @@ def test_rows_are_not_sorted_to_part_them(spark):
     assert "Sort" in plan()
 
 
-@pytest.mark.parametrize("job", [publish.publish_price_bill_comp_wide])
+@pytest.mark.parametrize("job", [publish.publish_price_bill_comp_wide, publish.publish_price_bill_comp])
 def test_published_rows_are_written_as_they_come(spark, sf0001, monkeypatch, job):
     open_files, write = [], DataFrameWriter.parquet
 
