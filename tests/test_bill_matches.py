@@ -11,6 +11,8 @@ from tubejoin.operators.asof import asof_join
 from tubejoin.operators.cogroup import cogroup, unnest_cogroup
 from tubejoin.operators.joins import left_join_first
 from tubejoin.plans import bill_matches
+from tubejoin.plans.denormalise import enrich
+from tubejoin.schemas import BILL_SLOT_FIELDS, COMPONENT_ATTRIBUTES, SLOTS, slot_attributes
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -58,3 +60,17 @@ def test_one_other_input_gives_the_plain_join(spark):
     assert merged.columns == plain.columns and normalise_rows(merged.collect()) == normalise_rows(plain.collect())
     alone = unnest_cogroup(cogroup({"left": source}, "key"), "left", "key")
     assert normalise_rows(alone.collect()) == normalise_rows(source.collect())
+
+
+def test_all_slots_are_looked_up_in_one_join(spark):
+    quotes = spark.createDataFrame([("T1",), ("T2",), ("T3",), (None,)], "tube_assembly_id string")
+    slots = ", ".join(f"{c} string" for c in BILL_SLOT_FIELDS)
+    empty = [None] * (len(BILL_SLOT_FIELDS) - 4)
+    bills = spark.createDataFrame([("T1", "C1", "1", "C2", "1", *empty), ("T2", "NA", "x", "C1", "2", *empty)], f"tube_assembly_id string, {slots}")
+    attributes = ", ".join(f"{c} string" for c in COMPONENT_ATTRIBUTES)
+    rest = [None] * (len(COMPONENT_ATTRIBUTES) - 1)
+    components = spark.createDataFrame([("C1", "one", *rest), ("C2", "two", *rest), ("NA", "none", *rest)], f"component_id string, {attributes}")
+    found = enrich(quotes, bills, components, SLOTS)
+    first = [slot_attributes(n)[0] for n in (1, 2, 3)]
+    assert {tuple(r) for r in found.select("tube_assembly_id", *first).collect()} == {("T1", "one", "two", None), ("T2", "none", "one", None), ("T3", None, None, None), (None, None, None, None)}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") <= 3

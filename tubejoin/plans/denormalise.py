@@ -58,8 +58,14 @@ def enrich(quotes: DataFrame, bill_one: DataFrame, comp_one: DataFrame | None, s
 
     Component attributes depend only on the bill, so they are attached to the
     one-row-per-assembly bill first; the quotes, the large side, are then
-    joined once to the enriched bill.
+    joined once to the enriched bill. More than two slots are looked up together.
     """
+    if len(slots) > 2:
+        found = components_by_slot(bill_one, comp_one, slots)
+        bill_one = left_join_first(bill_one, found, on="tube_assembly_id", attach=["_found"], right_unique=True)
+        joined = left_join_first(quotes, bill_one, on="tube_assembly_id", attach=[*BILL_SLOT_FIELDS, "_found"], right_unique=True)
+        attributes = [F.col("_found")[n][a].alias(c) for n in slots for a, c in zip(COMPONENT_ATTRIBUTES, slot_attributes(n))]
+        return joined.select(*[c for c in joined.columns if c != "_found"], *attributes)
     attach = list(BILL_SLOT_FIELDS)
     for n in slots:
         bill_one = left_join_first(
@@ -69,6 +75,21 @@ def enrich(quotes: DataFrame, bill_one: DataFrame, comp_one: DataFrame | None, s
     return left_join_first(quotes, bill_one, on="tube_assembly_id", attach=attach, right_unique=True)
 
 
+def components_by_slot(bill_one: DataFrame, comp_one: DataFrame, slots) -> DataFrame:
+    """For each assembly of ``bill_one`` a map ``_found`` from slot to the attributes of its component.
+
+    Only ids travel to the components and only found attributes travel back, once for all slots; a join for each slot
+    would move the whole bill with all attributes found so far.
+    """
+    ids = F.array(*[F.struct(F.lit(n).alias("slot"), F.col(slot_key(n)).alias("component_id")) for n in slots])
+    listed = bill_one.select("tube_assembly_id", F.inline(ids)).where("component_id IS NOT NULL")
+    # The added text makes Spark shuffle both sides, so that it can split the rows of a common component.
+    one = comp_one.select(F.concat("component_id", F.lit("")).alias("_id"), F.struct(*COMPONENT_ATTRIBUTES).alias("attributes"))
+    entries = listed.join(one, F.col("component_id") == F.col("_id")).groupBy("tube_assembly_id").agg(F.collect_list(F.struct("slot", "attributes")).alias("e"))
+    # The added text serves the quotes of a common assembly in the same way.
+    return entries.select(F.concat("tube_assembly_id", F.lit("")).alias("tube_assembly_id"), F.map_from_entries("e").alias("_found"))
+
+
 def output_columns(slots=(1,), extra=()) -> list[str]:
     cols = list(QUOTE_FIELDS) + list(BILL_SLOT_FIELDS)
     for n in slots:
