@@ -63,6 +63,8 @@ def enrich(quotes: DataFrame, bill_one: DataFrame, comp_one: DataFrame | None, s
     if len(slots) > 2:
         found = components_by_slot(bill_one, comp_one, slots)
         bill_one = left_join_first(bill_one, found, on="tube_assembly_id", attach=["_found"], right_unique=True)
+        # The added text makes Spark shuffle bills again, so that it can split the quotes of a common assembly.
+        bill_one = bill_one.withColumn("tube_assembly_id", F.concat("tube_assembly_id", F.lit("")))
         joined = left_join_first(quotes, bill_one, on="tube_assembly_id", attach=[*BILL_SLOT_FIELDS, "_found"], right_unique=True)
         attributes = [F.col("_found")[n][a].alias(c) for n in slots for a, c in zip(COMPONENT_ATTRIBUTES, slot_attributes(n))]
         return joined.select(*[c for c in joined.columns if c != "_found"], *attributes)
