@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tubejoin.operators.keyed import top_one_per_key
+from tubejoin.operators.keyed import in_parts, top_one_per_key
 
 _KEY = "__join_key"
 _MATCHED = "__join_matched"
@@ -40,7 +40,7 @@ def one_per_key(
     tuple; by default the ordering is the attached values themselves.
     """
     order = list(order_by) if order_by else list(attach)
-    one = top_one_per_key(right.where(F.col(right_on).isNotNull()), right_on, order, list(attach), latest)
+    one = top_one_per_key(in_parts(right.where(F.col(right_on).isNotNull()), right_on), right_on, order, list(attach), latest)
     return one.select(
         F.col(right_on).alias(_KEY),
         F.lit(True).alias(_MATCHED),

@@ -21,6 +21,15 @@ from pyspark.sql import functions as F
 LANDING_ORDER = ("received_at", "src_file", "src_line")
 
 
+def in_parts(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` into parts of the size that adaptive execution advises, a very common key into several.
+
+    The limit before the shuffle sorts all rows of its task, and tasks that scan files grow with the table. Put whole tables
+    through this first, so that the memory of a task doesn't grow with them.
+    """
+    return df.hint("rebalance", *keys)
+
+
 def top_one_per_key(df: DataFrame, keys, order, columns, latest: bool) -> DataFrame:
     keys = [keys] if isinstance(keys, str) else list(keys)
     columns = [c for c in (columns or df.columns) if c not in keys]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tubejoin.operators.joins import left_join_first
-from tubejoin.operators.keyed import LANDING_ORDER, first_per_key, latest_per_key
+from tubejoin.operators.keyed import LANDING_ORDER, first_per_key, in_parts, latest_per_key
 from tubejoin.operators.parse import filter_by_key, parse_positional
 from tubejoin.plans.common import slot_lookup
 from tubejoin.schemas import (
@@ -44,12 +44,12 @@ FILE_ORDER = ("src_file", "file_offset", "line_pos")
 
 def current_bills(bills: DataFrame, order=LANDING_ORDER) -> DataFrame:
     """One bill row per assembly: the current one."""
-    return latest_per_key(bills, "tube_assembly_id", order, BILL_SLOT_FIELDS)
+    return latest_per_key(in_parts(bills, "tube_assembly_id"), "tube_assembly_id", order, BILL_SLOT_FIELDS)
 
 
 def current_components(components: DataFrame, order=LANDING_ORDER) -> DataFrame:
     """One attribute row per component: the current one."""
-    return latest_per_key(components, "component_id", order, COMPONENT_ATTRIBUTES)
+    return latest_per_key(in_parts(components, "component_id"), "component_id", order, COMPONENT_ATTRIBUTES)
 
 
 def enrich(quotes: DataFrame, bill_one: DataFrame, comp_one: DataFrame | None, slots=(1,)) -> DataFrame:
@@ -197,8 +197,8 @@ def denormalise_files(
     quotes = parse_landed(spark, quote_path, QUOTE_FIELDS)
     bills = parse_landed(spark, bill_path, BILL_FIELDS)
     comps = parse_landed(spark, component_path, COMPONENT_FIELDS)
-    bill_one = first_per_key(bills, "tube_assembly_id", FILE_ORDER, BILL_SLOT_FIELDS)
-    comp_one = first_per_key(comps, "component_id", FILE_ORDER, COMPONENT_ATTRIBUTES)
+    bill_one = first_per_key(in_parts(bills, "tube_assembly_id"), "tube_assembly_id", FILE_ORDER, BILL_SLOT_FIELDS)
+    comp_one = first_per_key(in_parts(comps, "component_id"), "component_id", FILE_ORDER, COMPONENT_ATTRIBUTES)
     attach = list(BILL_SLOT_FIELDS)
     for n in slots:
         bill_one = left_join_first(
@@ -350,8 +350,8 @@ def denormalise_landed_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     feeds = {"price_quote": QUOTE_FIELDS, "bill_of_materials": BILL_FIELDS, "comp_boss": COMPONENT_FIELDS}
     tables = {feed: parsed(feed, names) for feed, names in feeds.items()}
     quotes, bills, comps = (t.where("not short") for t in tables.values())
-    bill_one = first_per_key(bills, "tube_assembly_id", order, BILL_SLOT_FIELDS)
-    comp_one = first_per_key(comps, "component_id", order, COMPONENT_ATTRIBUTES)
+    bill_one = first_per_key(in_parts(bills, "tube_assembly_id"), "tube_assembly_id", order, BILL_SLOT_FIELDS)
+    comp_one = first_per_key(in_parts(comps, "component_id"), "component_id", order, COMPONENT_ATTRIBUTES)
     records = enrich(quotes.select(*order, *QUOTE_FIELDS), bill_one, comp_one, (1,)).select(*order, *output_columns((1,)))
     records.write.parquet(f"{output_dir}/records")
     written = spark.read.schema(records.schema).parquet(f"{output_dir}/records")
