@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from tubejoin.operators.changes import value_periods
 from tubejoin.plans.denormalise import current_bills
 from tubejoin.schemas import BILL_SLOT_FIELDS
 
@@ -23,3 +24,9 @@ def test_current_bills_sort_parts_and_not_whole_scans(spark):
     current = current_bills(bills(spark))
     assert dealt_out_first(current)
     assert sorted(int(r.component_id_1) for r in current.collect()) == list(range(180, 200))
+
+
+def test_periods_sort_parts_and_not_whole_scans(spark):
+    periods = value_periods(bills(spark), "tube_assembly_id", F.col("component_id_1"))
+    assert dealt_out_first(periods)
+    assert periods.count() == 200

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tubejoin.operators.keyed import LANDING_ORDER, latest_per_key
+from tubejoin.operators.keyed import LANDING_ORDER, in_parts, latest_per_key
 
 
 def value_periods(rows: DataFrame, key: str, value: Column, order=LANDING_ORDER, unit: str = "day") -> DataFrame:
@@ -17,7 +17,7 @@ def value_periods(rows: DataFrame, key: str, value: Column, order=LANDING_ORDER,
     """
     time = order[0]
     known = rows.where(F.col(key).isNotNull() & F.col(time).isNotNull()).withColumn("value", value)
-    known = latest_per_key(known, [key, time], order[1:], ["value"]).withColumnRenamed(time, "valid_from")
+    known = latest_per_key(in_parts(known.select(key, *order, "value"), key), [key, time], order[1:], ["value"]).withColumnRenamed(time, "valid_from")
     in_slice = Window.partitionBy(key, F.date_trunc(unit, "valid_from")).orderBy("valid_from")
     before = F.lag(F.struct("value")).over(in_slice)
     left = known.withColumn("before", before).where("before is null or not (before.value <=> value)").drop("before")
