@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from tubejoin.operators.changes import value_periods
+from tubejoin.operators.cogroup import cogroup
 from tubejoin.plans.denormalise import current_bills
 from tubejoin.schemas import BILL_SLOT_FIELDS
 
@@ -30,3 +31,15 @@ def test_periods_sort_parts_and_not_whole_scans(spark):
     periods = value_periods(bills(spark), "tube_assembly_id", F.col("component_id_1"))
     assert dealt_out_first(periods)
     assert periods.count() == 200
+
+
+def test_groups_of_a_common_key_fill_several_tasks(spark):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    try:
+        rows = spark.range(5000).select(F.lit("TA-1").alias("k"), "id").repartition(4)
+        groups = cogroup({"a": rows}, "k", most=100).select(F.spark_partition_id().alias("task"), F.size("a").alias("n")).collect()
+    finally:
+        spark.conf.unset(name)
+    assert sum(g.n for g in groups) == 5000
+    assert len({g.task for g in groups}) > 1

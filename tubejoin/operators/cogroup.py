@@ -22,10 +22,11 @@ def cogroup(inputs: dict[str, DataFrame], key: str, most: int = CHUNK_ROWS) -> D
     for name, df in inputs.items():
         own = df.where(F.col(key).isNotNull()).select(key, F.struct(*[F.col(c) for c in df.columns if c != key]).alias(name))
         rows = own if rows is None else rows.unionByName(own, allowMissingColumns=True)
+    # At most one key in ``most`` rows is large, so these are few. Chunks are dealt out one by one: a common key fills many tasks.
     large = rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > most)
-    rows = rows.withColumn("_at", F.monotonically_increasing_id()).join(large, F.col(key) == F.col("_key"), "left")
+    rows = rows.withColumn("_at", F.monotonically_increasing_id()).join(F.broadcast(large), F.col(key) == F.col("_key"), "left")
     chunk = F.coalesce(F.pmod(F.col("_at"), F.ceil(F.col("_rows") / most)), F.lit(0)).alias("chunk")
-    return rows.groupBy(key, chunk).agg(*[F.collect_list(name).alias(name) for name in inputs])
+    return rows.select(key, chunk, *inputs).repartition(key, "chunk").groupBy(key, "chunk").agg(*[F.collect_list(name).alias(name) for name in inputs])
 
 
 def unnest_cogroup(groups: DataFrame, source: str, key: str) -> DataFrame:
