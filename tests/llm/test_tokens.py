@@ -53,6 +53,19 @@ def test_blocks_decode_to_the_same_ids(ids):
     assert last.tolist() == ids[-len(last) :]
 
 
+def test_carries_reach_over_full_words():
+    words = np.array([[7, 2**32 - 1, 2**32 - 1, 5, 1, 2], [3, 9, 4, 8, 1, 2]], np.uint32)
+    settled = np.array([[1, 1, 1, 0, 1, 1], [0, 1, 0, 0, 1, 1]], bool)
+    carried = np.array([[0, 0, 0, 1, 0, 0], [0, 0, 0, 1, 0, 0]], bool)
+    first, second = id_files._payloads(words, settled, carried)
+    assert np.frombuffer(first, "<u4").tolist() == [8, 0, 0, 1, 2] and np.frombuffer(second, "<u4").tolist() == [10, 1, 2]
+
+
+def test_unpredictable_ids_cost_little_more_than_their_choice():
+    ids = np.random.default_rng(5).integers(300, 1324, 40 * id_files.BLOCK)  # ten bits each
+    assert sum(map(len, id_files.encode_blocks(ids))) * 8 < 11.5 * len(ids)
+
+
 def test_id_files(spark, scratch_dir):
     texts = [*ODD, None, "ab ab ab " * 3000]
     docs = spark.createDataFrame([(90 - i, t) for i, t in enumerate(texts)], "doc_id long, text string")
