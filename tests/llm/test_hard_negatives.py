@@ -53,3 +53,30 @@ def test_visits_reach_every_row_and_keep_their_bounds():
             assert bound <= least and (vectors[rows] @ anchor).max() <= bound + 1e-6
             least, seen = bound, seen + rows.tolist()
         assert sorted(seen) == list(range(500))
+
+
+def test_near_anchors_visit_cells_together():
+    draw = np.random.default_rng(2)
+    vectors = draw.integers(-50, 50, (900, 6)).astype(float)
+    index = hard_negatives.MultiIndex(vectors, hard_negatives.learn_codebooks(vectors[:200], 6))
+    groups = index.groups(vectors[:150])
+    assert sorted(np.concatenate(groups)) == list(range(150)) and len(groups) == -(-150 // hard_negatives.GROUP)
+    for group in groups:
+        seen = []
+        for bound, rows in index.visits(vectors[group]):
+            assert (vectors[rows] @ vectors[group].T).max() <= bound + 1e-6
+            seen += rows.tolist()
+        assert sorted(seen) == list(range(900))
+
+
+@pytest.mark.parametrize("largest", [100, 5_000, 10**6, 10**8])
+def test_scores_are_exact_at_any_size(largest):
+    vectors = np.random.default_rng(4).integers(-largest, largest, (40, 9))
+    index = hard_negatives.MultiIndex(vectors.astype(float), hard_negatives.learn_codebooks(vectors.astype(float), 3))
+    assert (index.scores(vectors[:7].astype(float), np.arange(40)).astype(np.int64) == vectors[:7] @ vectors.T).all()
+
+
+def test_windows_without_rows_and_negative_scores(spark):
+    rows = {i: (l, np.array(v)) for i, (l, v) in enumerate([(1, [4, 0]), (1, [-3, 1]), (2, [-2, 5]), (2, [2, 0]), (3, [0, 0]), (3, [3, -9]), (4, [1, 1])])}
+    table = spark.createDataFrame([(i, l, v.tolist(), "x") for i, (l, v) in rows.items()], SCHEMA)
+    assert sorted(map(tuple, hard_negatives.mine_negatives(table, table).collect())) == sorted(brute_force(rows, rows))

Hard negatives: score the rows of a cell for many anchors at once

Symptom: mining hard negatives over 51,282 embeddings takes 1144 CPU seconds per input GB, most of them in Python.
Evidence: each anchor walked the index, copied the rows and filtered them for every window by itself: 813 of the seconds per GB are Python, 5.4 to 8 ms for an anchor and a shard.
Fix: anchors that are near each other visit the multi-index together; one matrix product scores a cell's rows for all of them, and the windows of an anchor are read from one sorted list. Order of cells, bounds and results stay as they were.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 238 -> 218 s, shuffle 0.11 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5352 -> 1187 s, shuffle 1.38 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.17 GB, longest task 180 -> 14 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 225 -> 206 s, shuffle 0.09 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -6,6 +6,8 @@ score with an anchor is at most the sum of two bounds, one for each half: the
 score of its code word, plus the anchor half's length times the word's radius.
 Cells are visited by falling sum of these bounds, taken from the two sorted
 lists with a heap. A visit ends when no cell that is left can change an answer.
+Anchors that are near each other visit together, by the highest bound of any of
+them, so that one matrix product scores a cell's rows for all.
 
 Rows are dealt over shards of bounded size, each with its own cells, and every
 block of anchors meets every shard. It takes two passes: the first finds an
@@ -18,7 +20,7 @@ Equal vectors of one label are one entry that knows the ids of its first few cop
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,10 @@ BLOCK_ANCHORS = 512
 WORDS = 16
 MOST_SAMPLED = 10_000
 ROUNDS = 8
-WAVE = 256  # rows that a visit scores at first; twice as many each time
+WAVE = 1024  # rows that a visit scores at first; twice as many each time, up to MOST_WAVE
+MOST_WAVE = 4096
+GROUP = 64  # anchors that visit cells together
+ANY_SCORE = (-(2**63 - 1), 2**63 - 1)
 
 
 def _halves(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +66,8 @@ class MultiIndex:
     """The cells of one shard: rows by cell, and for each code word the largest distance of a row assigned to it."""
 
     def __init__(self, vectors: np.ndarray, codebooks: list[np.ndarray]):
-        self.books, self.vectors = codebooks, vectors
+        self.books, self.largest = codebooks, np.abs(vectors).max(initial=0)
+        self.vectors = vectors.astype(np.float32) if self.largest < 2**24 else vectors
         near = [_nearest(half, book) for half, book in zip(_halves(vectors), codebooks)]
         self.radii = []
         for half, book, own in zip(_halves(vectors), codebooks, near):
@@ -71,20 +77,24 @@ class MultiIndex:
         cells = near[0] * len(codebooks[1]) + near[1]
         self.order = np.argsort(cells, kind="stable")
         self.starts = np.searchsorted(cells[self.order], np.arange(len(codebooks[0]) * len(codebooks[1]) + 1)).tolist()
-        self.largest = np.abs(vectors).max(initial=0)
 
-    def scores(self, anchor: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Integer inner products; doubles hold them while they stay below 2^53."""
-        if np.abs(anchor).max(initial=0) * self.largest * len(anchor) < 2**53:
-            return self.vectors[rows] @ anchor
-        return self.vectors[rows].astype(np.int64) @ anchor.astype(np.int64)
+    def scores(self, anchors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Integer inner products of each anchor with the rows, in the smallest type that holds every sum exactly."""
+        most = np.abs(anchors).max(initial=0) * self.largest * anchors.shape[1]
+        exact = np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64
+        return anchors.astype(exact) @ self.vectors[rows].astype(exact, copy=False).T
 
-    def visits(self, anchor: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
-        """The rows of the next cells, and before them the most that any of these or later ones can score."""
+    def groups(self, anchors: np.ndarray) -> list[np.ndarray]:
+        """The numbers of the anchors in groups of near ones, which have their best cells in common."""
+        near = np.lexsort([_nearest(half, book) for half, book in zip(_halves(anchors), self.books)])
+        return np.array_split(near, -(-len(near) // GROUP))
+
+    def visits(self, anchors: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
+        """The rows of the next cells, and before them the most that any of these or later ones can score with one of the anchors."""
         bounds, words = [], []
-        for half, book, radius in zip(_halves(anchor[None]), self.books, self.radii):
-            reach = np.linalg.norm(half) * np.where(np.isfinite(radius), radius, 0)
-            bound = np.where(np.isfinite(radius), (half @ book.T)[0] + reach, -np.inf)
+        for half, book, radius in zip(_halves(np.atleast_2d(anchors)), self.books, self.radii):
+            reach = np.linalg.norm(half, axis=1)[:, None] * np.where(np.isfinite(radius), radius, 0)
+            bound = np.where(np.isfinite(radius), (half @ book.T + reach).max(0), -np.inf)
             words.append(np.argsort(-bound)[: np.isfinite(radius).sum()])
             bounds.append(bound[words[-1]])
         bounds, words = [b.tolist() for b in bounds], [w.tolist() for w in words]
@@ -103,36 +113,40 @@ class MultiIndex:
                 heapq.heappush(heap, (-bounds[0][i + 1] - bounds[1][0], i + 1, 0))
             if held >= wave:
                 yield most, np.concatenate(found)
-                found, held, most, wave = [], 0, None, 2 * wave
+                found, held, most, wave = [], 0, None, min(2 * wave, MOST_WAVE)
         if found:
             yield most, np.concatenate(found)
 
 
-def search_windows(index: MultiIndex, anchor: np.ndarray, usable: np.ndarray, ids: np.ndarray, windows: list[tuple[float, float]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each window of scores (least, most), the first k usable rows inside it and their scores.
+def search_windows(index: MultiIndex, anchors: np.ndarray, usable: Callable[[int, np.ndarray], np.ndarray], ids: np.ndarray, windows: list[np.ndarray], k: int) -> list[list[tuple[np.ndarray, np.ndarray]]]:
+    """For each anchor and each of its windows of scores (least, most), the first k usable rows inside it and their scores.
 
-    Higher scores come first, ties by smaller id. A window is certified once k rows in it score above all that is left.
+    Higher scores come first, ties by smaller id. `usable` tells which of some rows an anchor may have. The anchors visit
+    the cells together. One is done once nothing that is left scores as high as what its windows still need: the last of
+    their k rows, or their least score while they have fewer.
     """
-    found = [(np.zeros(0, np.int64), np.zeros(0))] * len(windows)
-    open_ = set(range(len(windows)))
-    for bound, rows in index.visits(anchor):
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(anchors)
+    inside = [[(0, 0)] * len(w) for w in windows]  # where the rows of each window begin and end in `found`
+    needed = [int(w[:, 0].min()) for w in windows]
+    for bound, rows in index.visits(anchors):
         bound += 1 + abs(bound) * 1e-9  # room for rounding
-        open_ = {w for w in open_ if bound >= windows[w][0] and not (len(found[w][1]) == k and found[w][1][-1] > bound)}
+        open_ = [a for a in range(len(anchors)) if needed[a] <= bound]
         if not open_:
             break
-        rows = rows[usable[rows]]
-        scores = index.scores(anchor, rows)
-        for w in open_:
-            # Once there are k rows, only those that score as high as the last of them count.
-            least = max(windows[w][0], found[w][1][-1]) if len(found[w][0]) == k else windows[w][0]
-            inside = np.flatnonzero((scores >= least) & (scores <= windows[w][1]))
-            if len(inside) > k:  # those below the k-th best can go before ties are looked at
-                inside = inside[scores[inside] >= np.partition(scores[inside], -k)[-k]]
-            if len(inside):
-                both, own = np.concatenate((found[w][0], rows[inside])), np.concatenate((found[w][1], scores[inside]))
-                first = np.lexsort((ids[both], -own))[:k]
-                found[w] = both[first], own[first]
-    return found
+        for a, scores in zip(open_, index.scores(anchors[open_], rows)):
+            high = np.flatnonzero(scores >= needed[a])
+            high = high[usable(a, rows[high])]
+            if len(high):
+                least, most = windows[a].T
+                both, own = np.concatenate((found[a][0], rows[high])), np.concatenate((found[a][1], scores[high].astype(np.int64)))
+                order = np.lexsort((ids[both], -own))
+                both, own = both[order], own[order]
+                first = np.searchsorted(-own, -most)
+                last = np.clip(np.searchsorted(-own, -least, side="right"), first, first + k)
+                needed[a] = int(np.where(last - first == k, own[last - 1], least).min())
+                start, end = first.min(), last.max()  # rows before and after can't come into a window any more
+                found[a], inside[a] = (both[start:end], own[start:end]), list(zip(first - start, last - start))
+    return [[(rows[i:j], scores[i:j]) for i, j in spans] for (rows, scores), spans in zip(found, inside)]
 
 
 def _matrix(lists: pa.ListArray, width: int) -> np.ndarray:
@@ -150,28 +164,31 @@ def _search(pairs: DataFrame, codebooks: list[np.ndarray], width: int, alike: bo
     """
 
     def answers(batch: pa.RecordBatch) -> Iterator[tuple[int, int | None, np.ndarray, np.ndarray]]:
-        shards, blocks = batch.column("shard"), batch.column("block")
-        for shard, block in zip(shards, blocks):
+        for shard, block in zip(batch.column("shard"), batch.column("block")):
             entries, anchors = shard.values, block.values
-            labels, members = entries.field("label").to_numpy(), entries.field("members").to_pylist()
-            ids = np.array([m[0] for m in members])
+            labels, members = entries.field("label").to_numpy(), entries.field("members")
+            sizes, members = members.value_lengths().to_numpy(), members.flatten().to_numpy()
+            starts = np.cumsum(sizes) - sizes
             index = MultiIndex(_matrix(entries.field("vector"), width), codebooks)
+            names, own_labels, positives = anchors.field("kind").to_numpy(), anchors.field("label").to_numpy(), anchors.field("scores").to_pylist()
             vectors = _matrix(anchors.field("vector"), width)
-            for anchor, label, scores, vector in zip(anchors.field("kind").to_pylist(), anchors.field("label").to_pylist(), anchors.field("scores").to_pylist(), vectors):
-                windows = [(-np.inf, np.inf)] if alike else [(-(-low * s // 100), high * s // 100) for s in scores]
-                usable = (labels == label) == alike
-                for score, (rows, own) in zip([None] if alike else scores, search_windows(index, vector, usable, ids, windows, k)):
-                    copies = [members[r][:k] for r in rows]
-                    yield anchor, score, np.array([i for c in copies for i in c], np.int64), np.repeat(own, [len(c) for c in copies])
+            for group in index.groups(vectors):
+                windows = [np.array([ANY_SCORE] if alike else [(-(-low * s // 100), high * s // 100) for s in positives[i]]) for i in group]
+                usable = lambda a, rows: (labels[rows] == own_labels[group[a]]) == alike
+                for i, found in zip(group, search_windows(index, vectors[group], usable, members[starts], windows, k)):
+                    for score, (rows, own) in zip([None] if alike else positives[i], found):
+                        if len(rows):
+                            copies = [members[starts[r] : starts[r] + min(sizes[r], k)] for r in rows]
+                            yield names[i], score, np.concatenate(copies), np.repeat(own, [len(c) for c in copies])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["anchor", "positive_score", "vec_id", "score"]
         for batch in batches:
-            found = [x for x in answers(batch) if len(x[2])]
+            found = [*answers(batch)]
             sizes = [len(x[2]) for x in found]
             if found:
                 heads = [pa.array([x[i] for x in found], pa.int64()).take(pa.array(np.repeat(np.arange(len(found)), sizes))) for i in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*heads, pa.array(np.concatenate([x[2] for x in found])), pa.array(np.concatenate([x[3] for x in found]).astype(np.int64))], names)
+                yield pa.RecordBatch.from_arrays([*heads, pa.array(np.concatenate([x[2] for x in found])), pa.array(np.concatenate([x[3] for x in found]))], names)
 
     found = pairs.mapInArrow(run, "anchor long, positive_score long, vec_id long, score long")
     order = F.row_number().over(Window.partitionBy("anchor", "positive_score").orderBy(F.desc("score"), "vec_id"))
