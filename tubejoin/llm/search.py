Exact top-k search: find the best entries of many queries at once

Symptom: the top-k search (op8_exact_top_k) over 51,282 embeddings takes 1208 CPU seconds per input GB, two thirds of them in Python.
Evidence: the two stages that compare blocks of vectors take 19 of the task seconds; each query made its own small data frame, partitions and sorts for every block, over 64-bit copies of all scores.
Fix: local lists, cutoffs and ranks are worked out for 64 queries at a time as matrices, in the smallest number type that holds all scores exactly, and blocks are read as Arrow lists. The three phases and the results stay as they were.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 311 -> 230 s, shuffle 0.11 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 112 -> 112 MB; at 6 GB of input CPU 5478 -> 2332 s, shuffle 2.24 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.62 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 393 -> 627 MB; with hot keys, at 0.6 GB of input CPU 254 -> 247 s, shuffle 0.09 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,58 +30,67 @@ BLOCK = 4096
 SLICES = 2
 # Blocks of queries that one task compares with a block of candidates.
 QUERY_BLOCKS = 8
+# Queries whose scores with a block are in memory at once.
+TOGETHER = 64
 
 
-def _matrix(rows, width: int) -> np.ndarray:
-    out = np.zeros((len(rows), width))
-    for i, row in enumerate(rows):
-        out[i, : len(row)] = row
+def _matrix(lists: pa.ListArray, width: int) -> np.ndarray:
+    """Lists of numbers as rows, short ones filled up with zeros."""
+    sizes = lists.value_lengths().to_numpy()
+    out = np.zeros((len(lists), width))
+    out[np.repeat(np.arange(len(lists)), sizes), np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = lists.flatten().to_numpy(zero_copy_only=False)
     return out
 
 
-def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Integer inner products: by doubles while these are exact, else by 64-bit integers."""
-    if a.size and b.size and np.abs(a).max() * np.abs(b).max() * a.shape[1] >= 2**53:
-        return a.astype(np.int64) @ b.astype(np.int64).T
-    return (a @ b.T).astype(np.int64)
+def _exact(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both matrices of whole numbers in the smallest type that holds all their inner products exactly."""
+    most = np.nanmax(np.abs(a), initial=0) * np.nanmax(np.abs(b), initial=0) * a.shape[1]
+    kind = np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64
+    return a.astype(kind), b.astype(kind)
+
+
+def _best_entries(local: list[np.ndarray], cutoffs: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query number, id, score) of the first k entries of each query.
+
+    `local` has a matrix of scores for each slice, with a row for each query. Without cutoffs (NaN) just the k best
+    entries of each local list are added up, else those that have an even share of the cutoff in one of the lists.
+    """
+    if np.isnan(cutoffs).any():
+        cutoffs = np.full(len(cutoffs), -np.inf)
+        least = [np.partition(p, -k, axis=1)[:, -k] if p.shape[1] > k else cutoffs for p in local]
+    else:
+        least = [cutoffs / len(local)] * len(local)
+    floats = np.result_type(local[0], np.float32)
+    query, entry = np.nonzero(np.any([p >= x.astype(floats)[:, None] for p, x in zip(local, least)], axis=0))
+    score = sum(p[query, entry] for p in local)
+    enough = score >= cutoffs[query]
+    query, found, score = query[enough], ids[entry[enough]], score[enough]
+    order = np.lexsort((found, -score, query))
+    order = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+    return query[order], found[order], score[order]
 
 
 def _search_blocks(k: int, slices: int):
-    """Best entries of each pair of a query block and a candidate block; with a cutoff, all phases that need one."""
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for r in frame.itertuples():
-                width = max(max(map(len, r.q_vectors)), max(map(len, r.c_vectors)))
-                queries, found = _matrix(r.q_vectors, width), _matrix(r.c_vectors, width)
-                edges = np.linspace(0, width, slices + 1).astype(int)
-                local = [_products(queries[:, a:b], found[:, a:b]) for a, b in zip(edges, edges[1:])]
-                ids, cutoffs = np.asarray(r.c_ids), r.q_cutoffs
-                for i, query in enumerate(r.q_ids):
-                    parts = [s[i] for s in local]
-                    if np.isnan(cutoffs[i]):
-                        near = [np.argpartition(-p, k - 1)[:k] if len(p) > k else np.arange(len(p)) for p in parts]
-                        entries = np.unique(np.concatenate(near))
-                    else:
-                        entries = np.flatnonzero(np.any([p >= cutoffs[i] / slices for p in parts], axis=0))
-                    score = np.sum([p[entries] for p in parts], axis=0)
-                    if not np.isnan(cutoffs[i]):
-                        entries, score = entries[score >= cutoffs[i]], score[score >= cutoffs[i]]
-                    best = np.lexsort((ids[entries], -score))[:k]
-                    if len(best):
-                        yield pd.DataFrame({"query": query, "candidate": ids[entries][best], "score": score[best]})
-
-    def joined(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept: list[pd.DataFrame] = []
-        for frame in run(frames):
-            kept.append(frame)
-            if len(kept) == 1000:
-                yield pd.concat(kept)
-                kept = []
-        if kept:
-            yield pd.concat(kept)
-
-    return joined
+    """Best entries of each pair of a query block and a candidate block."""
+
+    def found(q_ids: pa.Array, q_vectors: pa.ListArray, q_cutoffs: pa.Array, c_ids: pa.Array, c_vectors: pa.ListArray) -> Iterator[list[np.ndarray]]:
+        width = max(v.value_lengths().to_numpy().max() for v in (q_vectors, c_vectors))
+        queries, candidates = _exact(_matrix(q_vectors, width), _matrix(c_vectors, width))
+        q_ids, q_cutoffs, c_ids = (x.to_numpy() for x in (q_ids, q_cutoffs, c_ids))
+        edges = np.linspace(0, width, slices + 1).astype(int)
+        for at in range(0, len(queries), TOGETHER):
+            some = slice(at, at + TOGETHER)
+            local = [queries[some, a:b] @ candidates[:, a:b].T for a, b in zip(edges, edges[1:])]
+            query, candidate, score = _best_entries(local, q_cutoffs[some], c_ids, k)
+            yield [q_ids[some][query], candidate, score.astype(np.int64)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in zip(*(batch.column(c) for c in ("q_ids", "q_vectors", "q_cutoffs", "c_ids", "c_vectors"))):
+                columns = zip(*found(*(x.values for x in pair)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["query", "candidate", "score"])
+
+    return run
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int, block: int = BLOCK, slices: int = SLICES) -> DataFrame:
@@ -112,7 +121,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, block: int = BLOCK, sl
         groups = groups.select(F.col("_rows.kind").alias("q_ids"), F.col("_rows.vector").alias("q_vectors"), F.col("_rows.cutoff").alias("q_cutoffs"))
         groups = groups.repartition(-(-q_blocks // QUERY_BLOCKS))
         pairs = shelves.repartition(n).hint("shuffle_replicate_nl").crossJoin(groups)
-        return pairs.drop("_at").mapInPandas(_search_blocks(k + 1, slices), "query long, candidate long, score long")
+        return pairs.drop("_at").mapInArrow(_search_blocks(k + 1, slices), "query long, candidate long, score long")
 
     best = Window.partitionBy("query").orderBy(F.desc("score"), "candidate")
     lists = ask(q_kinds.withColumn("cutoff", F.lit(float("nan"))))
