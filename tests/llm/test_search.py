@@ -53,3 +53,12 @@ def test_best_entries_of_all_queries_at_once():
     assert named([np.nan, np.nan], 1) == [(0, 30, 6), (1, 40, 3)]
     assert named([6.0, 2.0], 2) == [(0, 20, 8), (0, 30, 6), (1, 40, 3), (1, 10, 2)]
     assert named([-np.inf, 3.0], 3) == [(0, 20, 8), (0, 30, 6), (0, 40, 5), (1, 40, 3)]
+
+
+def test_both_passes_read_the_blocks_of_one_shuffle(spark):
+    vectors = np.random.default_rng(6).integers(-40, 40, (200, 6))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<long>")
+    found = top_k(rows, rows.where("vec_id % 5 = 0"), 3, block=16)
+    assert len(found.collect()) == 40 * 3
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("CartesianProduct") == 2 and "ReusedExchange" in plan

Exact top-k search: shuffle the blocks of vectors once for both passes

Symptom: the top-k search (op8_exact_top_k) over 51,282 embeddings spends most of its remaining CPU seconds in the JVM, moving whole vectors.
Evidence: blocks were written to storage, then read, sorted and shuffled again for each of the two passes, and each block of vectors went to Python once for every 512 queries.
Fix: each block is put straight into a partition of its own and both passes read that one shuffle; a block of queries is as large as one of vectors, so each pair travels once; the first pass shuffles only scores. The number of tasks still grows with the blocks.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 311 -> 230 s, shuffle 0.11 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 112 -> 112 MB; at 6 GB of input CPU 5478 -> 2332 s, shuffle 2.24 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.62 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 393 -> 627 MB; with hot keys, at 0.6 GB of input CPU 254 -> 247 s, shuffle 0.09 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -28,8 +28,6 @@ from tubejoin.llm.storage import stored
 
 BLOCK = 4096
 SLICES = 2
-# Blocks of queries that one task compares with a block of candidates.
-QUERY_BLOCKS = 8
 # Queries whose scores with a block are in memory at once.
 TOGETHER = 64
 
@@ -108,27 +106,28 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, block: int = BLOCK, sl
     asked = stored(asked.join(kinds.select("vector", "kind").hint("merge"), "vector"), "search-queries")
     n = max(1, -(-kinds.count() // block))
     q_kinds = asked.select("kind", "vector").distinct()
-    q_blocks = max(1, -(-q_kinds.count() * 8 // block))
+    q_blocks = max(1, -(-q_kinds.count() // block))
 
-    def packed(df: DataFrame, count: int, ids: str, vecs: str, extra: list) -> DataFrame:
-        at = F.pmod(F.xxhash64("kind"), F.lit(count).cast("long"))
-        return df.withColumn("_at", at).groupBy("_at").agg(F.collect_list(F.struct("kind", "vector", *extra)).alias("_rows"))
+    def packed(df: DataFrame, count: int, names: list[str]) -> DataFrame:
+        """Rows in `count` blocks, each in a partition of its own; a column's values are a list named after it in `names`."""
+        at = F.pmod(F.xxhash64("kind"), F.lit(count)).cast("int").alias("_at")
+        blocks = df.groupBy(at).agg(F.collect_list(F.struct(*df.columns)).alias("_rows")).repartitionById(count, "_at")
+        return blocks.select(*[F.col(f"_rows.{c}").alias(name) for c, name in zip(df.columns, names)])
 
-    shelves = stored(packed(kinds, n, "c_ids", "c_vectors", []).select("_at", F.col("_rows.kind").alias("c_ids"), F.col("_rows.vector").alias("c_vectors")), "search-blocks")
+    shelves = packed(kinds.select("kind", "vector"), n, ["c_ids", "c_vectors"])  # shuffled once for both passes
 
     def ask(these: DataFrame) -> DataFrame:
-        groups = packed(these, q_blocks, "q_ids", "q_vectors", ["cutoff"])
-        groups = groups.select(F.col("_rows.kind").alias("q_ids"), F.col("_rows.vector").alias("q_vectors"), F.col("_rows.cutoff").alias("q_cutoffs"))
-        groups = groups.repartition(-(-q_blocks // QUERY_BLOCKS))
-        pairs = shelves.repartition(n).hint("shuffle_replicate_nl").crossJoin(groups)
-        return pairs.drop("_at").mapInArrow(_search_blocks(k + 1, slices), "query long, candidate long, score long")
+        groups = packed(these.select("kind", "vector", "cutoff"), q_blocks, ["q_ids", "q_vectors", "q_cutoffs"])
+        pairs = shelves.hint("shuffle_replicate_nl").crossJoin(groups)
+        return pairs.mapInArrow(_search_blocks(k + 1, slices), "query long, candidate long, score long")
 
     best = Window.partitionBy("query").orderBy(F.desc("score"), "candidate")
     lists = ask(q_kinds.withColumn("cutoff", F.lit(float("nan"))))
-    cutoffs = lists.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= k + 1)
+    highest = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
+    cutoffs = lists.select("query", "score").withColumn("_n", highest).where(F.col("_n") <= k + 1)
     # With fewer than k + 1 kinds in reach every score counts, so the cutoff stays open.
     cutoffs = cutoffs.groupBy("query").agg(F.when(F.count(F.lit(1)) > k, F.min("score").cast("double")).otherwise(F.lit(float("-inf"))).alias("cutoff"))
-    found = ask(stored(q_kinds.join(cutoffs, F.col("kind") == F.col("query")).drop("query"), "search-cutoffs"))
+    found = ask(q_kinds.join(cutoffs, F.col("kind") == F.col("query")).drop("query"))
     found = found.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= k + 1).drop("_n")
 
     members = kinds.select(F.col("kind").alias("candidate"), "members")
