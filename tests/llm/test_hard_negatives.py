@@ -80,3 +80,19 @@ def test_windows_without_rows_and_negative_scores(spark):
     rows = {i: (l, np.array(v)) for i, (l, v) in enumerate([(1, [4, 0]), (1, [-3, 1]), (2, [-2, 5]), (2, [2, 0]), (3, [0, 0]), (3, [3, -9]), (4, [1, 1])])}
     table = spark.createDataFrame([(i, l, v.tolist(), "x") for i, (l, v) in rows.items()], SCHEMA)
     assert sorted(map(tuple, hard_negatives.mine_negatives(table, table).collect())) == sorted(brute_force(rows, rows))
+
+
+def test_each_shard_is_read_without_another_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "SHARD_NUMBERS", 100)
+    monkeypatch.setattr(hard_negatives, "BLOCK_ANCHORS", 10)
+    monkeypatch.setattr(hard_negatives, "MOST_SAMPLED", 30)
+    plans, search = [], hard_negatives._search
+    monkeypatch.setattr(hard_negatives, "_search", lambda pairs, *others: plans.append(pairs._jdf.queryExecution().optimizedPlan().toString()) or search(pairs, *others))
+    draw = np.random.default_rng(8)
+    rows = {i: (int(l), v) for i, (l, v) in enumerate(zip(draw.integers(0, 3, 120), draw.integers(-20, 20, (120, 4))))}
+    table = spark.createDataFrame([(i, l, v.tolist(), "x") for i, (l, v) in rows.items()], SCHEMA)
+    found = hard_negatives.mine_negatives(table, table.where("vec_id % 4 = 0")).collect()
+    assert sorted(map(tuple, found)) == sorted(brute_force(rows, range(0, 120, 4)))
+    for plan in plans:
+        shards = plan.split("\n")[[("shard" in line and "Relation" in line) for line in plan.split("\n")].index(True) - 1]
+        assert "Repartition" not in shards and "Join" in plan

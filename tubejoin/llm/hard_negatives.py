Hard negatives: shuffle the shards of vectors once

Symptom: mining hard negatives (op12_hard_negatives) over 51,282 embeddings shuffles 72 MB for 20 MB of input, and most of its remaining CPU seconds are in the JVM.
Evidence: the shards were shuffled as lists when they were written and again for each of the two passes, and hashing put several into one task and none into others. The sample for the codebooks sorted all vectors and sent up to 10,000 from every task to a single one.
Fix: each shard is put straight into a partition and a file of its own, which both passes read as it is; blocks hold 4096 anchors, so that a shard goes to Python once for all of them; only a share of the vectors near the size of the sample is sorted.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 238 -> 218 s, shuffle 0.11 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5352 -> 1187 s, shuffle 1.38 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.17 GB, longest task 180 -> 14 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 225 -> 206 s, shuffle 0.09 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tubejoin.llm.storage import stored
 
 SHARD_NUMBERS = 1 << 20  # in the vectors of a shard
-BLOCK_ANCHORS = 512
+BLOCK_ANCHORS = 4096
 WORDS = 16
 MOST_SAMPLED = 10_000
 ROUNDS = 8
@@ -213,20 +213,21 @@ def mine_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
     width, n = kinds.agg(F.coalesce(F.max(F.size("vector")), F.lit(0)), F.count(F.lit(1))).first()
     if not n:
         return spark.createDataFrame([], "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long")
-    sample = kinds.orderBy(F.xxhash64("kind"), "kind").limit(MOST_SAMPLED).select("vector").toArrow()
+    some = F.pmod(F.xxhash64("kind"), F.lit(-(-n // MOST_SAMPLED))) == 0  # so that few rows are sorted
+    sample = kinds.where(some).orderBy(F.xxhash64("kind"), "kind").limit(MOST_SAMPLED).select("vector").toArrow()
     codebooks = learn_codebooks(_matrix(sample.column(0).combine_chunks(), width))
 
     n_shards = -(-n * width // SHARD_NUMBERS) or 1
-    at = F.pmod(F.xxhash64("kind"), F.lit(n_shards)).alias("_at")
-    shards = stored(kinds.groupBy(at).agg(F.collect_list(F.struct("label", "members", "vector")).alias("shard")), "negatives-shards")
+    dealt = kinds.withColumn("_at", F.pmod(F.xxhash64("kind"), F.lit(n_shards)).cast("int")).repartitionById(n_shards, "_at")
+    shards = stored(dealt.groupBy("_at").agg(F.collect_list(F.struct("label", "members", "vector")).alias("shard")), "negatives-shards")
     heads = asked.select("kind", "label", "vector").distinct()
     n_blocks = max(1, -(-heads.count() // BLOCK_ANCHORS))
 
     def met(these: DataFrame) -> DataFrame:
         """Each block of anchors beside each shard."""
-        blocks = these.groupBy(F.pmod(F.xxhash64("kind"), F.lit(n_blocks)).alias("_block")).agg(F.collect_list(F.struct("kind", "label", "vector", "scores")).alias("block"))
-        blocks = blocks.withColumn("_at", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_shards - 1).cast("long"))))
-        return blocks.repartition(n_shards, "_at").join(shards.repartition(n_shards, "_at"), "_at").select("shard", "block")
+        at = F.pmod(F.xxhash64("kind"), F.lit(n_blocks)).cast("int").alias("_block")
+        blocks = these.groupBy(at).agg(F.collect_list(F.struct("kind", "label", "vector", "scores")).alias("block")).repartitionById(n_blocks, "_block")
+        return shards.select("shard").hint("shuffle_replicate_nl").crossJoin(blocks.select("block"))
 
     near = _search(met(heads.withColumn("scores", F.array().cast("array<long>"))), codebooks, width, True, wanted, low, high)
     near = stored(near.groupBy("anchor").agg(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("away"), "vec_id"))).alias("near")), "negatives-near")
