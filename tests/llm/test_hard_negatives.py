@@ -93,6 +93,4 @@ def test_each_shard_is_read_without_another_shuffle(spark, monkeypatch):
     table = spark.createDataFrame([(i, l, v.tolist(), "x") for i, (l, v) in rows.items()], SCHEMA)
     found = hard_negatives.mine_negatives(table, table.where("vec_id % 4 = 0")).collect()
     assert sorted(map(tuple, found)) == sorted(brute_force(rows, range(0, 120, 4)))
-    for plan in plans:
-        shards = plan.split("\n")[[("shard" in line and "Relation" in line) for line in plan.split("\n")].index(True) - 1]
-        assert "Repartition" not in shards and "Join" in plan
+    assert [plan.count("Repartition") for plan in plans] == [1, 1]  # that of the anchors
